@@ -195,3 +195,156 @@ def hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ellipsoidal_hop_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """WGS-84 geodesic metres from each shape vertex to the next."""
     return _hops(spark, tables_dir, geodesic_m, "geodesic_m")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their
+# names) that state what the jobs above return; tests compare the two.
+
+_ROUTE_SQL = ("CASE WHEN length(regexp_replace({c}, '\\.0$', '')) < 3 "
+              "THEN lpad(regexp_replace({c}, '\\.0$', ''), 3, '0') "
+              "ELSE regexp_replace({c}, '\\.0$', '') END")
+
+_INT_SQL = "CASE WHEN {c} ~ '^-?[0-9]+$' THEN TRY_CAST({c} AS {t}) END"
+
+_PASSAGES_TYPED_SQL = f"""
+SELECT DISTINCT
+  TRY_CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})', 1) AS DATE) AS service_date,
+  {_ROUTE_SQL.format(c="NULLIF(route, '-')")} AS route,
+  {_INT_SQL.format(c="tripNum", t="INTEGER")} AS tripNum,
+  NULLIF(shapeId, '-') AS shapeId,
+  {_INT_SQL.format(c="shapeSequence", t="BIGINT")} AS shapeSequence,
+  NULLIF(busCode, '-') AS busCode,
+  {_INT_SQL.format(c="gpsPointId", t="BIGINT")} AS gpsPointId,
+  {_INT_SQL.format(c="stopPointId", t="BIGINT")} AS stopPointId,
+  CASE WHEN gps_datetime ~ '^\\d{{2}}-\\d{{2}}-\\d{{4}} \\d{{2}}:\\d{{2}}:\\d{{2}}$'
+       THEN try_strptime(gps_datetime, '%d-%m-%Y %H:%M:%S') END AS gps_datetime,
+  NULLIF(problem, '-') AS problem
+FROM passages
+"""
+
+EXPORT_STOP_EVENTS_SQL = _PASSAGES_TYPED_SQL
+
+CLEAN_STOP_PASSAGES_SQL = f"SELECT * FROM ({_PASSAGES_TYPED_SQL}) WHERE gps_datetime IS NOT NULL"
+
+VEHICLE_BOARDINGS_SQL = """
+SELECT DISTINCT o_boarding_id, o_route, o_busCode, o_tripNum, o_stopPointId, o_stop_lat,
+       o_stop_lon, o_boarding_datetime, o_gps_datetime
+FROM boardings WHERE NOT coalesce(o_busCode ~ '^[0-9]+$', false)
+"""
+
+SHAPE_STOP_MAP_SQL = """
+SELECT city, shape_id, shape_pt_sequence, max(stop_id) AS stop_id
+FROM shape_stops GROUP BY city, shape_id, shape_pt_sequence
+"""
+
+HAVERSINE_SQL = ("2 * 6371000.0 * asin(sqrt(pow(sin(radians({b1} - {a1}) / 2), 2) + "
+                  "cos(radians({a1})) * cos(radians({b1})) * pow(sin(radians({b2} - {a2}) / 2), 2)))")
+
+HOP_DISTANCES_SQL = f"""
+SELECT city, shape_id, seq,
+       {HAVERSINE_SQL.format(a1="lat", a2="lon", b1="nlat", b2="nlon")} AS hop_m
+FROM (SELECT *, lead(lat) OVER w AS nlat, lead(lon) OVER w AS nlon FROM shape_points
+      WINDOW w AS (PARTITION BY city, shape_id ORDER BY seq))
+"""
+
+_PINGS_SQL = """
+WITH raw AS (
+  SELECT 'cg' AS city, vehicleId AS bus_code, lat AS lat_t, lon AS lon_t, positionTime AS t,
+         routeId AS line_code,
+         TRY_CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS service_date
+  FROM gps_cg
+  UNION ALL
+  SELECT 'ctb', bus_code, lat, lon, "timestamp", route,
+         TRY_CAST(replace(regexp_extract(source_file, '(\\d{4}_\\d{2}_\\d{2})', 1), '_', '-') AS DATE)
+           - INTERVAL 1 DAY
+  FROM gps_ctb
+  UNION ALL
+  SELECT 'rec', Unidad, CoordX, CoordY, Instante, Linea,
+         TRY_CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE)
+  FROM gps_rec
+), typed AS (
+  SELECT city, CAST(service_date AS DATE) AS service_date, bus_code,
+         TRY_CAST(lat_t AS DOUBLE) AS latitude, TRY_CAST(lon_t AS DOUBLE) AS longitude,
+         CASE WHEN t ~ '^\\d{4}-\\d{2}-\\d{2} \\d{2}:\\d{2}:\\d{2}$'
+              THEN try_strptime(t, '%Y-%m-%d %H:%M:%S') END AS "timestamp",
+         line_code
+  FROM raw
+  WHERE trim(coalesce(lat_t, '')) <> '' AND trim(coalesce(lon_t, '')) <> ''
+)
+SELECT *, row_number() OVER (PARTITION BY city, service_date
+          ORDER BY bus_code NULLS FIRST, "timestamp" NULLS FIRST, latitude NULLS FIRST,
+                   longitude NULLS FIRST, line_code NULLS FIRST) AS gps_id
+FROM typed
+WHERE isfinite(latitude) AND isfinite(longitude) AND "timestamp" IS NOT NULL
+  AND service_date IS NOT NULL
+"""
+
+NORMALIZE_GPS_FEEDS_SQL = _PINGS_SQL
+
+SELECT_SERVICE_DAYS_SQL = f"""
+SELECT * FROM ({_PINGS_SQL})
+WHERE service_date BETWEEN DATE '2019-04-01' AND DATE '2019-04-14' AND isodow(service_date) <> 7
+"""
+
+ASSIGN_FEED_VERSION_SQL = f"""
+WITH days AS (SELECT DISTINCT city, service_date FROM ({_PINGS_SQL}))
+SELECT d.city, d.service_date,
+       arg_max(f.feed_id, struct_pack(v := f.valid_from, id := f.feed_id)) AS feed_id
+FROM days d LEFT JOIN feeds f
+  ON f.city = d.city AND f.valid_from <= d.service_date
+ AND (f.valid_to IS NULL OR d.service_date <= f.valid_to)
+GROUP BY d.city, d.service_date
+"""
+
+_LEGS_TYPE = ('[{"legs":[{"mode":"VARCHAR","route":"VARCHAR","startTime":"BIGINT",'
+              '"endTime":"BIGINT","from":{"stopId":"VARCHAR"},"to":{"stopId":"VARCHAR"}}]}]')
+
+_STOP_NUM_SQL = ("CASE WHEN leg.mode = 'BUS' AND regexp_extract(leg.{s}.stopId, '^[^:]*:(.*)$', 1) "
+                 "~ '^-?[0-9]+$' THEN TRY_CAST(regexp_extract(leg.{s}.stopId, '^[^:]*:(.*)$', 1) "
+                 "AS BIGINT) END")
+
+INGEST_PLAN_RESPONSES_SQL = f"""
+WITH chosen AS (
+  SELECT request_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id
+                                 ORDER BY requested_at DESC, body DESC) AS rn
+    FROM plan_responses) WHERE rn = 1
+), parsed AS (
+  SELECT request_id, TRY_CAST(json_extract(body, '$.plan.date') AS BIGINT) AS pdate,
+         from_json(json_extract(body, '$.plan.itineraries'), '{_LEGS_TYPE}') AS its
+  FROM chosen
+  WHERE json_valid(body) AND json_type(json_extract(body, '$.plan')) = 'OBJECT'
+), its AS (
+  SELECT request_id, pdate, unnest(its) AS it, generate_subscripts(its, 1) AS itinerary_id
+  FROM parsed
+), legs AS (
+  SELECT request_id, pdate, itinerary_id, unnest(it.legs) AS leg,
+         generate_subscripts(it.legs, 1) AS leg_id
+  FROM its
+)
+SELECT CAST(make_timestamp(CAST(floor(pdate / 86400000.0) * 86400000000 AS BIGINT)) AS DATE) AS date,
+       request_id AS user_trip_id, CAST(itinerary_id AS INTEGER) AS itinerary_id,
+       CAST(leg_id AS INTEGER) AS leg_id,
+       make_timestamp(leg.startTime * 1000) AS otp_start_time,
+       make_timestamp(leg.endTime * 1000) AS otp_end_time,
+       leg.mode AS mode, NULLIF(leg.route, '') AS route,
+       {_STOP_NUM_SQL.format(s="from")} AS from_stop_id,
+       {_STOP_NUM_SQL.format(s="to")} AS to_stop_id,
+       (leg.endTime - leg.startTime) / 60000.0 AS otp_duration_mins
+FROM legs
+"""
+
+LOCALIZE_PLANNED_LEGS_SQL = f"""
+SELECT date AS otp_date, user_trip_id AS otp_user_trip_id, itinerary_id AS otp_itinerary_id,
+       leg_id AS otp_leg_id, otp_start_time - INTERVAL 10800 SECOND AS otp_start_time,
+       otp_end_time - INTERVAL 10800 SECOND AS otp_end_time, mode AS otp_mode,
+       {_ROUTE_SQL.format(c="route")} AS otp_route,
+       from_stop_id AS otp_from_stop_id, to_stop_id AS otp_to_stop_id, otp_duration_mins
+FROM ({INGEST_PLAN_RESPONSES_SQL})
+"""
+
+DEPARTURES_AT_STOPS_SQL = f"""
+SELECT * FROM ({CLEAN_STOP_PASSAGES_SQL})
+WHERE stopPointId IN (SELECT stop_id FROM stops WHERE parent_station IS NOT NULL)
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from busweave.functions.codes import is_terminal_code, normalize_route
 from busweave.operators import inference as inf
 from busweave.plans.context import TransitData
+from busweave.plans.feeds import CLEAN_STOP_PASSAGES_SQL, LOCALIZE_PLANNED_LEGS_SQL
 from busweave.sources import network
 
 
@@ -260,3 +261,95 @@ def infer_rider_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
                         ["trip_id", "otp_itinerary_id"])
     return chosen_trips.select("card_num", "trip_id", "otp_itinerary_id").join(
         full.drop("card_num"), ["trip_id", "otp_itinerary_id"])
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the jobs above return (input tables are views).
+
+
+SPLIT_LEGS_BY_MODE_SQL = f"""
+SELECT otp_user_trip_id, otp_itinerary_id, otp_leg_id, otp_mode AS leg_kind
+FROM ({LOCALIZE_PLANNED_LEGS_SQL}) WHERE otp_mode IN ('BUS', 'WALK')
+"""
+
+FIRST_BUS_LEGS_SQL = f"""
+SELECT otp_user_trip_id, otp_itinerary_id, otp_leg_id, otp_route, otp_from_stop_id,
+       otp_to_stop_id, otp_start_time, otp_end_time
+FROM (SELECT *, row_number() OVER (PARTITION BY otp_user_trip_id, otp_itinerary_id
+                                   ORDER BY otp_leg_id) AS rn
+      FROM ({LOCALIZE_PLANNED_LEGS_SQL}) WHERE otp_mode = 'BUS')
+WHERE rn = 1
+"""
+
+_DEPARTURES_SQL = f"""
+SELECT l.*, p.busCode AS bt_bus_code, p.tripNum AS bt_trip_num, p.gps_datetime AS bt_start_time,
+       abs(date_diff('second', l.otp_start_time, p.gps_datetime)) AS sched_obs_start_timediff
+FROM ({LOCALIZE_PLANNED_LEGS_SQL}) l
+JOIN (SELECT DISTINCT service_date, route, stopPointId, busCode, tripNum, gps_datetime
+      FROM ({CLEAN_STOP_PASSAGES_SQL})) p
+  ON p.service_date = l.otp_date AND p.route = l.otp_route AND p.stopPointId = l.otp_from_stop_id
+WHERE l.otp_mode = 'BUS'
+  AND abs(date_diff('second', l.otp_start_time, p.gps_datetime)) < 5400
+"""
+
+MATCH_DEPARTURES_SQL = f"""
+SELECT otp_user_trip_id, otp_itinerary_id, otp_leg_id, otp_route, bt_bus_code, bt_trip_num,
+       bt_start_time, sched_obs_start_timediff
+FROM ({_DEPARTURES_SQL})
+"""
+
+_ARRIVALS_SQL = f"""
+SELECT d.*, p.gps_datetime AS bt_end_time,
+       abs(date_diff('second', d.otp_end_time, p.gps_datetime)) AS sched_obs_end_timediff,
+       date_diff('second', d.bt_start_time, p.gps_datetime) / 60.0 AS bt_duration_mins
+FROM ({_DEPARTURES_SQL}) d
+JOIN (SELECT DISTINCT service_date, route, busCode, tripNum, stopPointId, gps_datetime
+      FROM ({CLEAN_STOP_PASSAGES_SQL})) p
+  ON p.service_date = d.otp_date AND p.route = d.otp_route AND p.busCode = d.bt_bus_code
+ AND p.tripNum = d.bt_trip_num AND p.stopPointId = d.otp_to_stop_id
+ AND p.gps_datetime > d.bt_start_time
+"""
+
+MATCH_ARRIVALS_SQL = f"""
+SELECT otp_user_trip_id, otp_itinerary_id, otp_leg_id, bt_bus_code, bt_trip_num, bt_start_time,
+       bt_end_time, sched_obs_start_timediff, sched_obs_end_timediff, bt_duration_mins
+FROM ({_ARRIVALS_SQL})
+"""
+
+NEAREST_LEG_MATCH_SQL = f"""
+SELECT otp_user_trip_id, otp_itinerary_id, otp_leg_id, bt_bus_code, bt_trip_num, bt_start_time,
+       bt_end_time, sched_obs_start_timediff, sched_obs_end_timediff
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY otp_user_trip_id, otp_itinerary_id, otp_leg_id
+        ORDER BY sched_obs_start_timediff, sched_obs_end_timediff, bt_bus_code, bt_trip_num,
+                 bt_start_time, bt_end_time) AS rn
+      FROM ({_ARRIVALS_SQL}))
+WHERE rn = 1
+"""
+
+RESTRICT_TO_BOARDINGS_SQL = f"""
+WITH legs AS ({LOCALIZE_PLANNED_LEGS_SQL}),
+taps AS (SELECT DISTINCT o_boarding_id FROM boardings
+         WHERE NOT coalesce(o_busCode ~ '^[0-9]+$', false))
+SELECT DISTINCT 'leg' AS side, otp_user_trip_id AS id,
+       CAST(otp_itinerary_id AS VARCHAR) || '.' || CAST(otp_leg_id AS VARCHAR) AS leg_key
+FROM legs WHERE otp_user_trip_id IN (SELECT o_boarding_id FROM taps)
+UNION ALL
+SELECT DISTINCT 'tap', o_boarding_id, CAST(NULL AS VARCHAR)
+FROM taps WHERE o_boarding_id IN (SELECT otp_user_trip_id FROM legs)
+"""
+
+MATCH_BOARDINGS_SQL = f"""
+SELECT l.otp_user_trip_id, l.otp_itinerary_id, l.otp_leg_id, t.o_busCode, t.o_tripNum,
+       t.o_boarding_datetime, t.o_stopPointId
+FROM (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY otp_user_trip_id, otp_itinerary_id
+                                                  ORDER BY otp_leg_id) AS rn
+                     FROM ({LOCALIZE_PLANNED_LEGS_SQL}) WHERE otp_mode = 'BUS') WHERE rn = 1) l
+JOIN (SELECT DISTINCT o_boarding_id, o_route, o_busCode, o_tripNum, o_stopPointId,
+                      o_boarding_datetime
+      FROM boardings WHERE NOT coalesce(o_busCode ~ '^[0-9]+$', false)) t
+  ON t.o_boarding_id = l.otp_user_trip_id AND t.o_stopPointId = l.otp_from_stop_id
+ AND CASE WHEN length(regexp_replace(t.o_route, '\\.0$', '')) < 3
+          THEN lpad(regexp_replace(t.o_route, '\\.0$', ''), 3, '0')
+          ELSE regexp_replace(t.o_route, '\\.0$', '') END = l.otp_route
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busweave.operators import matching as mt
-from busweave.plans.feeds import normalize_gps_feeds
+from busweave.plans.feeds import HAVERSINE_SQL as _HAVERSINE_SQL
+from busweave.plans.feeds import NORMALIZE_GPS_FEEDS_SQL, normalize_gps_feeds
 from busweave.sources import network
 from busweave.sources.tables import read_table
 
@@ -204,3 +205,54 @@ def write_stop_events(spark: SparkSession, tables_dir: str, out_dir: str) -> Non
      .sortWithinPartitions("city", "service_date", "busCode",
                            F.col("gps_datetime").asc_nulls_first())
      .write.mode("overwrite").partitionBy("city", "service_date").parquet(out_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements stating what the jobs above return (input tables are views).
+
+PROFILE_SHAPES_SQL = f"""
+WITH h AS (
+  SELECT *, {_HAVERSINE_SQL.format(a1="lat", a2="lon", b1="nlat", b2="nlon")} AS hop
+  FROM (SELECT *, lead(lat) OVER w AS nlat, lead(lon) OVER w AS nlon FROM shape_points
+        WINDOW w AS (PARTITION BY city, shape_id ORDER BY seq))
+), a AS (
+  SELECT city, shape_id, first(route ORDER BY seq) AS route,
+         first(route_frequency ORDER BY seq) AS route_frequency, count(*) AS n_vertices,
+         first(lat ORDER BY seq) AS start_lat, first(lon ORDER BY seq) AS start_lon,
+         first(lat ORDER BY seq DESC) AS end_lat, first(lon ORDER BY seq DESC) AS end_lon,
+         first(dist_traveled ORDER BY seq DESC) AS length_m, max(hop) AS max_hop_m
+  FROM h GROUP BY city, shape_id
+)
+SELECT *,
+       coalesce({_HAVERSINE_SQL.format(a1="start_lat", a2="start_lon", b1="end_lat", b2="end_lon")}
+                <= max_hop_m, false) AS is_round,
+       CAST(floor(length_m / (n_vertices * 0.09)) AS BIGINT) AS tolerance_m
+FROM a
+"""
+
+BUILD_TRAJECTORIES_SQL = f"""
+WITH p AS ({NORMALIZE_GPS_FEEDS_SQL}),
+r AS (
+  SELECT city, service_date, bus_code,
+         first(line_code ORDER BY "timestamp", gps_id)
+           FILTER (WHERE line_code IS NOT NULL AND line_code <> 'REC') AS bus_route,
+         count(*) AS n_pings
+  FROM p GROUP BY city, service_date, bus_code
+)
+SELECT p.city, p.service_date, p.bus_code, p.gps_id,
+       CAST(row_number() OVER (PARTITION BY p.city, p.service_date, p.bus_code
+                               ORDER BY p."timestamp", p.gps_id) - 1 AS INTEGER) AS idx,
+       r.bus_route, r.n_pings, (r.n_pings > 1 AND r.bus_route IS NOT NULL) AS has_shape
+FROM p JOIN r USING (city, service_date, bus_code)
+"""
+
+CANDIDATE_SHAPES_SQL = f"""
+WITH t AS ({BUILD_TRAJECTORIES_SQL}),
+prof AS ({PROFILE_SHAPES_SQL}),
+n AS (SELECT city, route, count(*) AS n_shapes FROM prof GROUP BY city, route)
+SELECT DISTINCT t.city, t.service_date, t.bus_code, prof.shape_id, prof.route, prof.is_round,
+       prof.tolerance_m, n.n_shapes
+FROM t JOIN prof ON prof.city = t.city AND prof.route = t.bus_route
+JOIN n ON n.city = prof.city AND n.route = prof.route
+WHERE t.has_shape
+"""
