@@ -420,10 +420,10 @@ def assign_pings_to_trips(trajectories: DataFrame, segments: DataFrame) -> DataF
     p = trajectories.select(*BUS_DAY, "gps_id", "idx")
     cond = ([p[c] == s[f"__s_{c}"] for c in BUS_DAY]
             + [p.idx >= s.first_idx, p.idx <= s.last_idx])
-    cover = (p.join(s, cond, "inner").groupBy("city", "service_date", "gps_id")
+    cover = (p.join(s, cond, "inner").groupBy(*BUS_DAY, "gps_id")
              .agg(F.max(F.struct("first_idx", "trip_num", "shape_id", "status")).alias("__c")))
     days = segments.select(*BUS_DAY).distinct().withColumn("__has", F.lit(True))
-    out = (trajectories.join(cover, ["city", "service_date", "gps_id"], "left")
+    out = (trajectories.join(cover, BUS_DAY + ["gps_id"], "left")
            .join(days, BUS_DAY, "left"))
     has = F.coalesce(F.col("__has"), F.lit(False))
     return out.withColumns({
