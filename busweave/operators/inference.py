@@ -218,11 +218,16 @@ def choose_feasible_legs(candidates: DataFrame) -> DataFrame:
 
 
 def complete_itineraries(legs: DataFrame, planned: DataFrame) -> DataFrame:
-    """Rows of itineraries whose distinct leg count equals the planned leg count."""
-    have = legs.groupBy(*ITIN_KEY).agg(F.count_distinct("otp_leg_id").alias("__n"))
-    want = planned.groupBy(*ITIN_KEY).agg(F.count_distinct("otp_leg_id").alias("__n"))
-    full = have.join(want, [*ITIN_KEY, "__n"], "inner").select(*ITIN_KEY)
-    return legs.join(full, ITIN_KEY, "left_semi")
+    """Rows of itineraries whose distinct leg count equals the planned leg count.
+
+    The observed count is a window over the itinerary's rows, so ``legs`` is
+    read once and joined once to the planned counts.
+    """
+    w = Window.partitionBy(*ITIN_KEY)
+    have = legs.withColumn("__have", F.size(F.collect_set("otp_leg_id").over(w)))
+    want = planned.groupBy(*ITIN_KEY).agg(F.count_distinct("otp_leg_id").alias("__want"))
+    out = have.join(want, ITIN_KEY, "inner").filter(F.col("__have") == F.col("__want"))
+    return out.drop("__have", "__want")
 
 
 def feasible_legs(chosen: DataFrame, planned: DataFrame) -> DataFrame:
@@ -278,9 +283,11 @@ def pin_first_legs(matches: DataFrame, passages: DataFrame,
     cond = [matches.otp_route == p["__route"], matches.o_busCode == p["__bus"],
             matches.o_tripNum == p["__trip"], matches.otp_to_stop_id == p["__stop"],
             p["__t"] > matches.o_boarding_datetime]
+    carried = [c for c in matches.columns if c not in LEG_KEY]
     ends = (matches.join(p, cond, "inner").groupBy(*LEG_KEY)
-            .agg(F.min("__t").alias("bt_end_time")))
-    pinned = (matches.join(ends, LEG_KEY, "inner").select(
+            .agg(F.min("__t").alias("bt_end_time"),
+                 *[F.first(c).alias(c) for c in carried]))
+    pinned = (ends.select(
         *LEG_KEY,
         F.lit("BUS").alias("otp_mode"),
         "otp_route", "otp_start_time", "otp_end_time", "otp_duration_mins", "otp_date",
@@ -338,6 +345,13 @@ def validation_metrics(summary: DataFrame, taps: DataFrame) -> DataFrame:
                     "o_stop_lat", "o_stop_lon", "next_o_boarding_datetime",
                     "next_o_stop_lat", "next_o_stop_lon")
     j = summary.join(t, summary.trip_id == t.o_boarding_id, "inner")
+    # The distances come out of a one-row generator: a filter on them (as in
+    # valid_itineraries) then stays above it instead of being rewritten into
+    # the join condition, which would run the geodesic iteration again.
+    dists = F.inline(F.array(F.struct(
+        _km5("from_stop_lat", "from_stop_lon", "o_stop_lat", "o_stop_lon").alias("origin_dist"),
+        _km5("to_stop_lat", "to_stop_lon", "next_o_stop_lat", "next_o_stop_lon").alias(
+            "next_origin_dist"))))
     return j.select(
         "trip_id", "otp_itinerary_id",
         F.coalesce("card_num", "__card").alias("card_num"),
@@ -345,9 +359,7 @@ def validation_metrics(summary: DataFrame, taps: DataFrame) -> DataFrame:
             "start_diff"),
         F.abs(seconds_between("next_o_boarding_datetime", "obs_end_time")).cast("long").alias(
             "next_start_diff"),
-        _km5("from_stop_lat", "from_stop_lon", "o_stop_lat", "o_stop_lon").alias("origin_dist"),
-        _km5("to_stop_lat", "to_stop_lon", "next_o_stop_lat", "next_o_stop_lon").alias(
-            "next_origin_dist"),
+        dists,
         minutes_between("sch_start_time", "sch_end_time").alias("sch_duration_mins"),
         minutes_between("obs_start_time", "obs_end_time").alias("obs_duration_mins"),
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from busweave.operators import inference as inf
 from busweave.operators import transfers as tr
 from busweave.sources import network, passages, planner, ticketing
+from busweave.session import checkpoint_root
 from busweave.sources.tables import read_table
 
 # The planner and ticketing data belong to this city's network.
@@ -24,10 +25,24 @@ PLANNER_CITY = "cg"
 class TransitData:
     """Inputs of one data folder and the tables derived from them."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, tolerance_minutes: float | None = 90):
+    def __init__(self, spark: SparkSession, tables_dir: str, tolerance_minutes: float | None = 90,
+                 cut_lineage: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
         self.tolerance_minutes = tolerance_minutes
+        self.cut_lineage = cut_lineage
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a table that several later stages reuse.
+
+        The checkpoint goes to the session's shared checkpoint folder: later
+        plans start from it (so reuse does not copy the whole upstream plan
+        into every consumer) and a lost executor recomputes from it.
+        """
+        if not self.cut_lineage:
+            return df
+        checkpoint_root(self.spark)
+        return df.checkpoint(eager=True)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
@@ -43,11 +58,11 @@ class TransitData:
 
     @cached_property
     def planned(self) -> DataFrame:
-        return planner.localize_legs(self.raw_legs)
+        return self.cut(planner.localize_legs(self.raw_legs))
 
     @cached_property
     def passages(self) -> DataFrame:
-        return passages.clean_passages(self.table("passages"))
+        return self.cut(passages.clean_passages(self.table("passages")))
 
     @cached_property
     def boardings(self) -> DataFrame:
@@ -89,7 +104,7 @@ class TransitData:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return inf.leg_candidates(self.arrivals, self.walk_legs)
+        return self.cut(inf.leg_candidates(self.arrivals, self.walk_legs))
 
     @cached_property
     def chosen(self) -> DataFrame:
@@ -101,7 +116,7 @@ class TransitData:
 
     @cached_property
     def feasible(self) -> DataFrame:
-        return inf.feasible_legs(self.chosen, self.planned)
+        return self.cut(inf.feasible_legs(self.chosen, self.planned))
 
     def with_stop_locations(self, legs: DataFrame) -> DataFrame:
         return network.attach_stop_columns(
@@ -122,7 +137,7 @@ class TransitData:
     @cached_property
     def rider_legs(self) -> DataFrame:
         """Feasible legs with stop coordinates, card number and date."""
-        return self.with_riders(self.located)
+        return self.cut(self.with_riders(self.located))
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -130,7 +145,7 @@ class TransitData:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return inf.validation_metrics(self.summary, self.taps)
+        return self.cut(inf.validation_metrics(self.summary, self.taps))
 
     @cached_property
     def valid(self) -> DataFrame:

@@ -244,17 +244,18 @@ def infer_rider_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     d = TransitData(spark, tables_dir)
     planned, _ = inf.restrict_to_boardings(d.planned, d.vehicle_taps)
+    planned = d.cut(planned)
     bus, walk = planned.filter(F.col("otp_mode") == "BUS"), planned.filter(F.col("otp_mode") == "WALK")
     deps = inf.departures(bus, d.passages, d.tolerance_minutes)
     cands = inf.leg_candidates(inf.arrivals(deps, d.passages), walk)
     matches = inf.match_boardings(inf.first_bus_legs(planned), d.vehicle_taps)
-    pinned = inf.pin_first_legs(matches, d.passages, cands)
+    pinned = d.cut(inf.pin_first_legs(matches, d.passages, cands))
     pinned = inf.complete_itineraries(pinned, planned)
     chosen = inf.choose_feasible_legs(pinned)
     feasible = inf.feasible_legs(chosen, planned)
     legs = d.with_riders(d.with_stop_locations(feasible))
-    summary = inf.summarize_itineraries(legs)
-    metrics = inf.validation_metrics(summary, d.taps)
+    summary = d.cut(inf.summarize_itineraries(legs))
+    metrics = d.cut(inf.validation_metrics(summary, d.taps))
     chosen_trips = inf.select_inferred_trips(inf.valid_itineraries(metrics))
     full = metrics.join(summary.select("trip_id", "otp_itinerary_id", "date", "num_transfers",
                                        "from_stop_id", "to_stop_id"),
