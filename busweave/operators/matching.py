@@ -42,22 +42,34 @@ GARAGE_LINE = "REC"        # line code of buses running to or from the garage
 
 # ---------------------------------------------------------------- trajectories
 
-def build_trajectories(pings: DataFrame, garage_line: str = GARAGE_LINE) -> DataFrame:
+def build_trajectories(pings: DataFrame, garage_line: str = GARAGE_LINE,
+                       ids_follow_bus_and_time: bool = True) -> DataFrame:
     """Each bus-day's pings with a zero-based time index, the day's route and ping count.
 
     ``bus_route`` is the first line code (by time, then id) that is neither
     null nor the garage code; ``has_shape`` is false for a single ping or
     no route.  All ping columns are kept.
+
+    Ping ids from ``assign_gps_ids`` number each day by bus, then time, so a
+    bus-day's ids are consecutive and already in (time, id) order: the index
+    is the id minus the bus-day's first id, found by one aggregate.  Pass
+    ``ids_follow_bus_and_time=False`` for ids numbered any other way.
     """
-    order = [F.col("timestamp").asc(), F.col("gps_id").asc()]
-    indexed = number_rows(pings, BUS_DAY, order, [F.date_trunc("hour", "timestamp")], "idx",
-                          start=0).withColumn("idx", F.col("idx").cast("int"))
     usable = F.col("line_code").isNotNull() & (F.col("line_code") != garage_line)
     days = pings.groupBy(*BUS_DAY).agg(
         F.min(F.when(usable, F.struct("timestamp", "gps_id", "line_code"))).alias("__r"),
-        F.count(F.lit(1)).alias("n_pings"))
-    days = days.select(*BUS_DAY, F.col("__r.line_code").alias("bus_route"), "n_pings")
-    out = indexed.join(days, BUS_DAY, "inner")
+        F.count(F.lit(1)).alias("n_pings"), F.min("gps_id").alias("__first_id"))
+    days = days.select(*BUS_DAY, F.col("__r.line_code").alias("bus_route"), "n_pings",
+                       "__first_id")
+    if ids_follow_bus_and_time:
+        out = pings.join(days, BUS_DAY, "inner").withColumn(
+            "idx", (F.col("gps_id") - F.col("__first_id")).cast("int"))
+    else:
+        order = [F.col("timestamp").asc(), F.col("gps_id").asc()]
+        indexed = number_rows(pings, BUS_DAY, order, [F.date_trunc("hour", "timestamp")], "idx",
+                              start=0).withColumn("idx", F.col("idx").cast("int"))
+        out = indexed.join(days, BUS_DAY, "inner")
+    out = out.drop("__first_id")
     return out.withColumn("has_shape", (F.col("n_pings") > 1) & F.col("bus_route").isNotNull())
 
 
@@ -255,7 +267,8 @@ def choose_round_shape(candidates: DataFrame, trips: DataFrame) -> DataFrame:
                           (-F.col("n_pings")).alias("__neg"), "shape_id",
                           "n_pings")).alias("b")
     return (cov.groupBy(*BUS_DAY).agg(best)
-            .select(*BUS_DAY, "b.shape_id", "b.first_idx", F.col("b.n_pings").cast("long")))
+            .select(*BUS_DAY, "b.shape_id", "b.first_idx",
+                    F.col("b.n_pings").cast("long").alias("n_pings")))
 
 
 def _ordered_candidates(candidates: DataFrame, trips: DataFrame) -> DataFrame:
@@ -275,13 +288,15 @@ def choose_directional_shapes(candidates: DataFrame, trips: DataFrame,
     On bus-days with more than two candidates, none round: of the two
     earliest shapes with at least two trips keep the one whose first trip is
     longer (a tie keeps the second), and add the first shape in order whose
-    ends mirror it within that shape's largest hop.  Bus-days where the
-    rule does not apply keep every candidate ('all'); the loop rule of
-    ``choose_round_shape`` is not applied here.
+    ends mirror it within that shape's largest hop.  Bus-days where neither
+    this rule nor the loop rule of ``choose_round_shape`` applies keep every
+    candidate ('all'); bus-days of the loop rule are left to that rule.
     """
-    oc = _ordered_candidates(candidates, trips)
     days = (candidates.groupBy(*BUS_DAY)
             .agg(F.count(F.lit(1)).alias("__n"), F.max(F.col("is_round").cast("int")).alias("__r")))
+    round_days = days.filter((F.col("__n") >= 2) & (F.col("__r") == 1)).select(*BUS_DAY)
+    candidates = candidates.join(round_days, BUS_DAY, "left_anti")
+    oc = _ordered_candidates(candidates, trips)
     rule_days = days.filter((F.col("__n") > 2) & (F.col("__r") == 0)).select(*BUS_DAY)
     two = oc.join(rule_days, BUS_DAY, "left_semi").filter(F.col("n_trips") >= 2)
     w = Window.partitionBy(*BUS_DAY).orderBy("__pos")
@@ -329,12 +344,7 @@ def kept_shapes(candidates: DataFrame, trips: DataFrame, profiles: DataFrame) ->
     oc = _ordered_candidates(candidates, trips).select(*CANDIDATE, "__pos")
     round_pick = choose_round_shape(candidates, trips).select(
         *BUS_DAY, "shape_id", F.lit(1).alias("shape_pos"))
-    round_days = (candidates.groupBy(*BUS_DAY)
-                  .agg(F.count(F.lit(1)).alias("__n"),
-                       F.max(F.col("is_round").cast("int")).alias("__r"))
-                  .filter((F.col("__n") >= 2) & (F.col("__r") == 1)).select(*BUS_DAY))
-    directional = choose_directional_shapes(candidates, trips, profiles).join(
-        round_days, BUS_DAY, "left_anti")
+    directional = choose_directional_shapes(candidates, trips, profiles)
     ordered = directional.join(oc, CANDIDATE).withColumn(
         "shape_pos", F.when(F.col("role") == "main", F.lit(1))
         .when(F.col("role") == "return", F.lit(2)).otherwise(F.col("__pos")))
@@ -435,23 +445,43 @@ def assign_pings_to_trips(trajectories: DataFrame, segments: DataFrame) -> DataF
 
 
 def shape_vertex_arrays(shape_points: DataFrame) -> DataFrame:
-    """One row per shape with its vertices as an array (a polyline, bounded in size)."""
-    v = F.struct("seq", "lat", "lon", "dist_traveled")
+    """One row per shape with its vertices as an array (a polyline, bounded in size).
+
+    Each vertex carries its latitude in radians and that latitude's cosine,
+    so the nearest-vertex search does not recompute them per ping.
+    """
+    v = F.struct("seq", "lat", "lon", "dist_traveled", F.radians("lat").alias("phi"),
+                 F.cos(F.radians("lat")).alias("cos_phi"), F.radians("lon").alias("lmb"))
     return shape_points.groupBy("city", "shape_id").agg(F.collect_list(v).alias("vertices"))
 
 
 def snap_to_shape(assigned: DataFrame, vertex_arrays: DataFrame) -> DataFrame:
-    """The nearest vertex of the ping's trip shape; on equal distance the later vertex."""
+    """The nearest vertex of the ping's trip shape; on equal distance the later vertex.
+
+    Vertices are ranked by the haversine term ``a = sin^2(dphi/2) +
+    cos(phi1) cos(phi2) sin^2(dlambda/2)``; the distance ``2R asin(sqrt(a))``
+    is strictly increasing in ``a``, so the ranking (and its ties) is the
+    ranking by distance, and the full distance is computed for the winner only.
+    """
     pings = assigned.filter(F.col("shape_id").isNotNull())
-    j = pings.join(vertex_arrays, ["city", "shape_id"], "inner")
+    j = pings.join(vertex_arrays, ["city", "shape_id"], "inner").withColumns({
+        "__phi": F.radians("latitude"), "__cos": F.cos(F.radians("latitude")),
+        "__lmb": F.radians("longitude")})
+
+    def term(v):
+        return (F.pow(F.sin((v["phi"] - F.col("__phi")) / 2), 2)
+                + F.col("__cos") * v["cos_phi"] * F.pow(F.sin((v["lmb"] - F.col("__lmb")) / 2), 2))
+
     near = F.array_min(F.transform("vertices", lambda v: F.struct(
-        haversine_m(F.col("latitude"), F.col("longitude"), v["lat"], v["lon"]).alias("d"),
-        (-v["seq"]).alias("neg_seq"), v["seq"].alias("seq"), v["lat"].alias("lat"),
-        v["lon"].alias("lon"), v["dist_traveled"].alias("dist_traveled"))))
-    return j.withColumn("__n", near).select(
+        term(v).alias("a"), (-v["seq"]).alias("neg_seq"), v["seq"].alias("seq"),
+        v["lat"].alias("lat"), v["lon"].alias("lon"), v["dist_traveled"].alias("dist_traveled"))))
+    out = j.withColumn("__n", near)
+    return out.select(
         "city", "service_date", "gps_id", "shape_id", F.col("__n.seq").alias("seq"),
         F.col("__n.lat").alias("vertex_lat"), F.col("__n.lon").alias("vertex_lon"),
-        F.col("__n.dist_traveled").alias("dist_traveled"), F.col("__n.d").alias("distance_m"))
+        F.col("__n.dist_traveled").alias("dist_traveled"),
+        haversine_m("latitude", "longitude", F.col("__n.lat"), F.col("__n.lon")).alias(
+            "distance_m"))
 
 
 def classify_pings(assigned: DataFrame, snapped: DataFrame, profiles: DataFrame) -> DataFrame:

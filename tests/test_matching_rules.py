@@ -161,3 +161,53 @@ def test_interpolation_equal_distances_and_backwards_time(spark):
                                   "city string, shape_id string, seq long, dist_traveled double")
     got = {r.seq: r.passage_time for r in mt.interpolate_passages(latest, verts).collect()}
     assert got[2] == T0 + timedelta(seconds=30)
+
+
+CAND_SCHEMA = ("city string, service_date date, bus_code string, shape_id string, route string, "
+               "is_round boolean, tolerance_m long, n_shapes long")
+TRIP_SCHEMA = ("city string, service_date date, bus_code string, shape_id string, trip_seq int, "
+               "first_idx int, last_idx int, status string")
+PROF_SCHEMA = ("city string, shape_id string, start_lat double, start_lon double, end_lat double, "
+               "end_lon double, max_hop_m double")
+
+
+def test_choose_directional_shapes(spark):
+    cands = spark.createDataFrame(
+        [("cg", DAY, "B1", s, "022", False, 100, 3) for s in ("A", "B", "C")], CAND_SCHEMA)
+    trips = spark.createDataFrame(
+        [("cg", DAY, "B1", "A", 1, 5, 30, "NO_PROBLEM"), ("cg", DAY, "B1", "A", 2, 60, 90, "NO_PROBLEM"),
+         ("cg", DAY, "B1", "B", 1, 10, 50, "NO_PROBLEM"), ("cg", DAY, "B1", "B", 2, 95, 130, "NO_PROBLEM"),
+         ("cg", DAY, "B1", "C", 1, 0, 3, "NO_PROBLEM")], TRIP_SCHEMA)
+    # A runs from P to Q, B from Q to P (A mirrors B), C elsewhere.
+    prof = spark.createDataFrame([("cg", "A", -7.20, -35.9, -7.25, -35.9, 200.0),
+                                  ("cg", "B", -7.25, -35.9, -7.20, -35.9, 200.0),
+                                  ("cg", "C", -7.10, -35.8, -7.12, -35.8, 200.0)], PROF_SCHEMA)
+    got = {(r.shape_id, r.role) for r in mt.choose_directional_shapes(cands, trips, prof).collect()}
+    assert got == {("B", "main"), ("A", "return")}
+
+
+def test_choose_directional_keeps_all_with_one_qualifying_shape(spark):
+    cands = spark.createDataFrame(
+        [("cg", DAY, "B1", s, "022", False, 100, 3) for s in ("A", "B", "C")], CAND_SCHEMA)
+    trips = spark.createDataFrame(
+        [("cg", DAY, "B1", "A", 1, 5, 30, "NO_PROBLEM"), ("cg", DAY, "B1", "A", 2, 60, 90, "NO_PROBLEM"),
+         ("cg", DAY, "B1", "B", 1, 10, 50, "NO_PROBLEM")], TRIP_SCHEMA)
+    prof = spark.createDataFrame([(s, 0.0) for s in "ABC"], "shape_id string, x double").select(
+        F.lit("cg").alias("city"), "shape_id", *[F.lit(0.0).alias(c) for c in
+                                                 ("start_lat", "start_lon", "end_lat", "end_lon")],
+        F.lit(1.0).alias("max_hop_m"))
+    got = {(r.shape_id, r.role) for r in mt.choose_directional_shapes(cands, trips, prof).collect()}
+    assert got == {("A", "all"), ("B", "all"), ("C", "all")}
+
+
+def test_choose_round_shape(spark):
+    cands = spark.createDataFrame([("cg", DAY, "B1", "R", "022", True, 100, 3),
+                                   ("cg", DAY, "B1", "D", "022", False, 100, 3),
+                                   ("cg", DAY, "B1", "E", "022", False, 100, 3)], CAND_SCHEMA)
+    trips = spark.createDataFrame(
+        [("cg", DAY, "B1", "R", 1, 3, 40, "NO_PROBLEM"),
+         ("cg", DAY, "B1", "D", 1, 3, 20, "NO_PROBLEM"), ("cg", DAY, "B1", "D", 2, 15, 60, "NO_PROBLEM"),
+         ("cg", DAY, "B1", "E", 1, 9, 90, "NO_PROBLEM")], TRIP_SCHEMA)
+    r = mt.choose_round_shape(cands, trips).collect()
+    # R and D both start at 3; D's trips cover 3..60 (58 pings) against R's 38.
+    assert [(x.shape_id, x.first_idx, x.n_pings) for x in r] == [("D", 3, 58)]
