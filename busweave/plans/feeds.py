@@ -348,3 +348,38 @@ DEPARTURES_AT_STOPS_SQL = f"""
 SELECT * FROM ({CLEAN_STOP_PASSAGES_SQL})
 WHERE stopPointId IN (SELECT stop_id FROM stops WHERE parent_station IS NOT NULL)
 """
+
+OD_REQUESTS_SQL = f"""
+WITH deps AS ({DEPARTURES_AT_STOPS_SQL}),
+fv AS (SELECT d.service_date AS day,
+              arg_max(f.feed_id, struct_pack(v := f.valid_from, id := f.feed_id)) AS feed_id
+       FROM (SELECT DISTINCT service_date FROM deps) d LEFT JOIN feeds f
+         ON f.city = 'cg' AND f.valid_from <= d.service_date
+        AND (f.valid_to IS NULL OR d.service_date <= f.valid_to)
+       GROUP BY d.service_date),
+cg AS (SELECT * FROM stops WHERE city = 'cg')
+SELECT d.service_date, d.route, d.busCode, d.tripNum, d.stopPointId AS origin_stop_id,
+       d.gps_datetime AS departure_time, s.stop_id AS dest_stop_id,
+       d.gps_datetime - INTERVAL 182 MINUTE AS request_time,
+       o.stop_lat AS origin_lat, o.stop_lon AS origin_lon, s.stop_lat AS dest_lat, s.stop_lon AS dest_lon
+FROM deps d JOIN fv ON fv.day = d.service_date
+LEFT JOIN cg o ON o.feed_id = fv.feed_id AND o.stop_id = d.stopPointId
+JOIN cg s ON s.feed_id = fv.feed_id AND s.stop_id <> d.stopPointId
+"""
+
+_EVERY_LEG_SQL = INGEST_PLAN_RESPONSES_SQL.replace(
+    """  SELECT request_id, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY request_id
+                                 ORDER BY requested_at DESC, body DESC) AS rn
+    FROM plan_responses) WHERE rn = 1""", "  SELECT request_id, body FROM plan_responses")
+
+MERGE_PLAN_BATCHES_SQL = f"""
+SELECT date, user_trip_id, itinerary_id, leg_id, otp_start_time, otp_end_time, mode, route,
+       from_stop_id, to_stop_id, otp_duration_mins
+FROM (SELECT *, row_number() OVER (
+        PARTITION BY date, user_trip_id, leg_id, otp_end_time, mode, route, otp_duration_mins,
+                     from_stop_id, to_stop_id
+        ORDER BY itinerary_id, otp_start_time) AS rn
+      FROM ({_EVERY_LEG_SQL}))
+WHERE rn = 1
+"""

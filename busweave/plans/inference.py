@@ -354,3 +354,36 @@ JOIN (SELECT DISTINCT o_boarding_id, o_route, o_busCode, o_tripNum, o_stopPointI
           THEN lpad(regexp_replace(t.o_route, '\\.0$', ''), 3, '0')
           ELSE regexp_replace(t.o_route, '\\.0$', '') END = l.otp_route
 """
+
+LEG_CANDIDATES_SQL = f"""
+SELECT otp_user_trip_id, otp_itinerary_id, otp_leg_id, otp_mode, otp_route, otp_start_time,
+       otp_end_time, otp_duration_mins, bt_bus_code, bt_trip_num, bt_start_time, bt_end_time,
+       sched_obs_start_timediff, sched_obs_end_timediff, bt_duration_mins
+FROM ({_ARRIVALS_SQL})
+UNION ALL
+SELECT otp_user_trip_id, otp_itinerary_id, otp_leg_id, otp_mode, otp_route, otp_start_time,
+       otp_end_time, otp_duration_mins, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+FROM ({LOCALIZE_PLANNED_LEGS_SQL}) WHERE otp_mode = 'WALK'
+"""
+
+DISTINCT_OBSERVED_LEGS_SQL = f"""
+SELECT DISTINCT otp_user_trip_id, otp_itinerary_id, otp_leg_id, otp_mode, otp_route,
+       otp_start_time, otp_end_time, bt_bus_code, bt_trip_num, bt_start_time, bt_end_time,
+       sched_obs_start_timediff, sched_obs_end_timediff
+FROM ({LEG_CANDIDATES_SQL})
+"""
+
+_FEED_ON_SQL = """(SELECT d.{col} AS day, arg_max(f.feed_id, struct_pack(v := f.valid_from, id := f.feed_id)) AS feed_id
+   FROM (SELECT DISTINCT {col} FROM {src}) d LEFT JOIN feeds f
+     ON f.city = 'cg' AND f.valid_from <= d.{col} AND (f.valid_to IS NULL OR d.{col} <= f.valid_to)
+   GROUP BY d.{col})"""
+
+ATTACH_PARENT_STATIONS_SQL = f"""
+WITH legs AS ({LOCALIZE_PLANNED_LEGS_SQL}),
+fv AS {_FEED_ON_SQL.format(col="otp_date", src="legs")}
+SELECT l.otp_user_trip_id, l.otp_itinerary_id, l.otp_leg_id, l.otp_from_stop_id, l.otp_to_stop_id,
+       sf.parent_station AS otp_from_parent_station, st.parent_station AS otp_to_parent_station
+FROM legs l LEFT JOIN fv ON fv.day = l.otp_date
+LEFT JOIN stops sf ON sf.city = 'cg' AND sf.feed_id = fv.feed_id AND sf.stop_id = l.otp_from_stop_id
+LEFT JOIN stops st ON st.city = 'cg' AND st.feed_id = fv.feed_id AND st.stop_id = l.otp_to_stop_id
+"""

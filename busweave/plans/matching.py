@@ -230,7 +230,7 @@ SELECT *,
 FROM a
 """
 
-BUILD_TRAJECTORIES_SQL = f"""
+_TRAJECTORY_ROWS_SQL = f"""
 WITH p AS ({NORMALIZE_GPS_FEEDS_SQL}),
 r AS (
   SELECT city, service_date, bus_code,
@@ -239,13 +239,18 @@ r AS (
          count(*) AS n_pings
   FROM p GROUP BY city, service_date, bus_code
 )
-SELECT p.city, p.service_date, p.bus_code, p.gps_id,
+SELECT p.*,
        CAST(row_number() OVER (PARTITION BY p.city, p.service_date, p.bus_code
                                ORDER BY p."timestamp", p.gps_id) - 1 AS INTEGER) AS idx,
        r.bus_route, r.n_pings, (r.n_pings > 1 AND r.bus_route IS NOT NULL) AS has_shape
 FROM p JOIN r USING (city, service_date, bus_code)
 """
 
+BUILD_TRAJECTORIES_SQL = f"""
+SELECT city, service_date, bus_code, gps_id, idx, bus_route, n_pings, has_shape
+FROM ({_TRAJECTORY_ROWS_SQL})
+"""
+
 CANDIDATE_SHAPES_SQL = f"""
 WITH t AS ({BUILD_TRAJECTORIES_SQL}),
 prof AS ({PROFILE_SHAPES_SQL}),
@@ -256,3 +261,60 @@ FROM t JOIN prof ON prof.city = t.city AND prof.route = t.bus_route
 JOIN n ON n.city = prof.city AND n.route = prof.route
 WHERE t.has_shape
 """
+
+_CANDIDATE = "city, service_date, bus_code, shape_id"
+
+TERMINAL_VISITS_SQL = f"""
+WITH t AS ({_TRAJECTORY_ROWS_SQL}),
+prof AS ({PROFILE_SHAPES_SQL}),
+near AS (
+  SELECT t.city, t.service_date, t.bus_code, prof.shape_id, t.gps_id, t.idx, t."timestamp",
+         prof.tolerance_m, prof.is_round,
+         {_HAVERSINE_SQL.format(a1="t.latitude", a2="t.longitude", b1="prof.start_lat", b2="prof.start_lon")} AS ds,
+         {_HAVERSINE_SQL.format(a1="t.latitude", a2="t.longitude", b1="prof.end_lat", b2="prof.end_lon")} AS de
+  FROM t JOIN prof ON prof.city = t.city AND prof.route = t.bus_route
+  WHERE t.has_shape AND (t.line_code IS NULL OR t.line_code <> 'REC')
+), sided AS (
+  SELECT *, CASE WHEN ds < tolerance_m THEN 'start'
+                 WHEN de < tolerance_m THEN CASE WHEN is_round THEN 'start' ELSE 'end' END END AS side,
+            CASE WHEN ds < tolerance_m THEN ds ELSE de END AS distance_m
+  FROM near
+), g AS (
+  SELECT *, (lag("timestamp") OVER w IS NULL
+             OR date_diff('second', lag("timestamp") OVER w, "timestamp") > 600) AS gap
+  FROM sided WHERE side IS NOT NULL
+  WINDOW w AS (PARTITION BY {_CANDIDATE} ORDER BY idx)
+), o AS (
+  SELECT *, CASE WHEN gap AND NOT coalesce(lag(idx) OVER w = idx - 1 AND lag(gap) OVER w
+                                           AND lag(side) OVER w = side, false)
+                 THEN 1 ELSE 0 END AS opens
+  FROM g WINDOW w AS (PARTITION BY {_CANDIDATE} ORDER BY idx)
+)
+SELECT city, service_date, bus_code, shape_id, gps_id, idx, side, distance_m,
+       CAST(sum(opens) OVER (PARTITION BY {_CANDIDATE} ORDER BY idx
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS visit
+FROM o
+"""
+
+VISIT_ANCHORS_SQL = f"""
+SELECT city, service_date, bus_code, shape_id, visit, side, idx, gps_id, distance_m
+FROM (SELECT *, row_number() OVER (PARTITION BY {_CANDIDATE}, visit, side
+                                   ORDER BY distance_m, idx) AS rn
+      FROM ({TERMINAL_VISITS_SQL}))
+WHERE rn = 1
+"""
+
+LOOP_TRIPS_SQL = f"""
+WITH a AS ({VISIT_ANCHORS_SQL}),
+loops AS (SELECT city, service_date, bus_code, shape_id FROM a GROUP BY ALL
+          HAVING count(*) FILTER (WHERE side = 'end') = 0 AND count(*) >= 2),
+k AS (
+  SELECT a.*, row_number() OVER w AS k, lead(idx) OVER w AS next_idx
+  FROM a JOIN loops USING (city, service_date, bus_code, shape_id)
+  WINDOW w AS (PARTITION BY {_CANDIDATE} ORDER BY idx)
+)
+SELECT city, service_date, bus_code, shape_id, CAST(k AS INTEGER) AS trip_seq,
+       CAST(idx + CASE WHEN k > 1 THEN 1 ELSE 0 END AS INTEGER) AS first_idx,
+       CAST(next_idx AS INTEGER) AS last_idx, 'NO_PROBLEM' AS status
+FROM k WHERE next_idx IS NOT NULL
+"""

@@ -195,3 +195,34 @@ def daily_input_audit(spark: SparkSession, tables_dir: str, first: str = "2019-0
                                        for c in counts])
     return out.withColumn("empty", (F.col("n_taps") == 0) | (F.col("n_requests") == 0)
                           | (F.col("n_passages") == 0))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement stating what daily_input_audit returns (input tables are views).
+
+DAILY_INPUT_AUDIT_SQL = r"""
+WITH days AS (SELECT CAST(d AS DATE) AS service_date
+              FROM generate_series(DATE '2019-04-01', DATE '2019-04-14', INTERVAL 1 DAY) g(d)),
+tap_days AS (SELECT DISTINCT o_boarding_id, CAST(o_boarding_datetime AS DATE) AS service_date
+             FROM boardings),
+taps AS (SELECT service_date, count(*) AS n FROM tap_days GROUP BY ALL),
+req AS (SELECT service_date, count(*) AS n FROM (
+          SELECT DISTINCT request_id, CAST(requested_at AS DATE) AS service_date FROM plan_responses)
+        GROUP BY ALL),
+pas AS (SELECT TRY_CAST(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE) AS service_date,
+               count(*) AS n FROM passages GROUP BY ALL),
+plans AS (SELECT request_id,
+                 CAST(make_timestamp(CAST(floor(TRY_CAST(json_extract(body, '$.plan.date') AS BIGINT)
+                      / 86400000.0) * 86400000000 AS BIGINT)) AS DATE) AS plan_day
+          FROM plan_responses
+          WHERE json_valid(body) AND json_type(json_extract(body, '$.plan')) = 'OBJECT'),
+mism AS (SELECT service_date, count(*) AS n FROM (
+           SELECT DISTINCT t.service_date, t.o_boarding_id FROM tap_days t
+           JOIN plans p ON p.request_id = t.o_boarding_id
+           WHERE p.plan_day IS NULL OR p.plan_day <> t.service_date) GROUP BY ALL)
+SELECT d.service_date, coalesce(taps.n, 0) AS n_taps, coalesce(req.n, 0) AS n_requests,
+       coalesce(pas.n, 0) AS n_passages, coalesce(mism.n, 0) AS n_date_mismatch,
+       (coalesce(taps.n, 0) = 0 OR coalesce(req.n, 0) = 0 OR coalesce(pas.n, 0) = 0) AS empty
+FROM days d LEFT JOIN taps USING (service_date) LEFT JOIN req USING (service_date)
+LEFT JOIN pas USING (service_date) LEFT JOIN mism USING (service_date)
+"""
