@@ -424,24 +424,33 @@ def assign_pings_to_trips(trajectories: DataFrame, segments: DataFrame) -> DataF
 
     Bus-days without segments give trip -1 and ``NO_SHAPE``; pings of other
     bus-days that no segment covers give a null trip and ``OUTLIER_POINT``.
+    A left range join on the bus-day is followed by windows over the
+    bus-day, so pings keep their bus-day partitioning (no shuffle back).
     """
-    s = segments.select(*[F.col(c).alias(f"__s_{c}") for c in BUS_DAY], "trip_num", "shape_id",
-                        "first_idx", "last_idx", "status")
-    p = trajectories.select(*BUS_DAY, "gps_id", "idx")
-    cond = ([p[c] == s[f"__s_{c}"] for c in BUS_DAY]
-            + [p.idx >= s.first_idx, p.idx <= s.last_idx])
-    cover = (p.join(s, cond, "inner").groupBy(*BUS_DAY, "gps_id")
-             .agg(F.max(F.struct("first_idx", "trip_num", "shape_id", "status")).alias("__c")))
-    days = segments.select(*BUS_DAY).distinct().withColumn("__has", F.lit(True))
-    out = (trajectories.join(cover, BUS_DAY + ["gps_id"], "left")
-           .join(days, BUS_DAY, "left"))
-    has = F.coalesce(F.col("__has"), F.lit(False))
-    return out.withColumns({
-        "trip_num": F.when(~has, F.lit(-1)).otherwise(F.col("__c.trip_num")),
-        "shape_id": F.col("__c.shape_id"),
+    s = segments.select(*[F.col(c).alias(f"__s_{c}") for c in BUS_DAY],
+                        F.col("trip_num").alias("__trip"), F.col("shape_id").alias("__shape"),
+                        F.col("first_idx").alias("__first"), F.col("last_idx").alias("__last"),
+                        F.col("status").alias("__status"))
+    cond = ([trajectories[c] == s[f"__s_{c}"] for c in BUS_DAY]
+            + [trajectories.idx >= s["__first"], trajectories.idx <= s["__last"]])
+    j = trajectories.join(s, cond, "left").drop(*[f"__s_{c}" for c in BUS_DAY])
+    # The later-starting segment wins; equal starts fall to the larger trip
+    # number, then a segment with a shape over a shapeless one.
+    per_ping = Window.partitionBy(*BUS_DAY, "gps_id").orderBy(
+        F.col("__first").desc_nulls_last(), F.col("__trip").desc_nulls_last(),
+        F.col("__shape").desc_nulls_last(), F.col("__status").desc_nulls_last())
+    # Segment indexes come from the bus-day's own pings, so a bus-day has a
+    # segment exactly when one of its pings is covered.
+    per_day = Window.partitionBy(*BUS_DAY)
+    picked = (j.withColumn("__rn", F.row_number().over(per_ping)).filter(F.col("__rn") == 1)
+              .withColumn("__has", F.max(F.col("__first").isNotNull()).over(per_day)))
+    has = F.col("__has")
+    return picked.withColumns({
+        "trip_num": F.when(~has, F.lit(-1)).otherwise(F.col("__trip")),
+        "shape_id": F.col("__shape"),
         "segment_status": F.when(~has, F.lit("NO_SHAPE"))
-        .otherwise(F.coalesce(F.col("__c.status"), F.lit("OUTLIER_POINT"))),
-    }).drop("__c", "__has")
+        .otherwise(F.coalesce(F.col("__status"), F.lit("OUTLIER_POINT"))),
+    }).drop("__rn", "__has", "__trip", "__shape", "__first", "__last", "__status")
 
 
 def shape_vertex_arrays(shape_points: DataFrame) -> DataFrame:
@@ -455,15 +464,14 @@ def shape_vertex_arrays(shape_points: DataFrame) -> DataFrame:
     return shape_points.groupBy("city", "shape_id").agg(F.collect_list(v).alias("vertices"))
 
 
-def snap_to_shape(assigned: DataFrame, vertex_arrays: DataFrame) -> DataFrame:
-    """The nearest vertex of the ping's trip shape; on equal distance the later vertex.
+def _with_nearest_vertex(pings: DataFrame, vertex_arrays: DataFrame) -> DataFrame:
+    """Pings with a shape, plus ``__n``: their nearest vertex and its distance.
 
     Vertices are ranked by the haversine term ``a = sin^2(dphi/2) +
     cos(phi1) cos(phi2) sin^2(dlambda/2)``; the distance ``2R asin(sqrt(a))``
     is strictly increasing in ``a``, so the ranking (and its ties) is the
     ranking by distance, and the full distance is computed for the winner only.
     """
-    pings = assigned.filter(F.col("shape_id").isNotNull())
     j = pings.join(vertex_arrays, ["city", "shape_id"], "inner").withColumns({
         "__phi": F.radians("latitude"), "__cos": F.cos(F.radians("latitude")),
         "__lmb": F.radians("longitude")})
@@ -475,22 +483,41 @@ def snap_to_shape(assigned: DataFrame, vertex_arrays: DataFrame) -> DataFrame:
     near = F.array_min(F.transform("vertices", lambda v: F.struct(
         term(v).alias("a"), (-v["seq"]).alias("neg_seq"), v["seq"].alias("seq"),
         v["lat"].alias("lat"), v["lon"].alias("lon"), v["dist_traveled"].alias("dist_traveled"))))
-    out = j.withColumn("__n", near)
+    return j.withColumn("__n", near).drop("vertices", "__phi", "__cos", "__lmb").withColumn(
+        "__d", haversine_m("latitude", "longitude", F.col("__n.lat"), F.col("__n.lon")))
+
+
+def snap_to_shape(assigned: DataFrame, vertex_arrays: DataFrame) -> DataFrame:
+    """The nearest vertex of the ping's trip shape; on equal distance the later vertex."""
+    out = _with_nearest_vertex(assigned.filter(F.col("shape_id").isNotNull()), vertex_arrays)
     return out.select(
         "city", "service_date", "gps_id", "shape_id", F.col("__n.seq").alias("seq"),
         F.col("__n.lat").alias("vertex_lat"), F.col("__n.lon").alias("vertex_lon"),
-        F.col("__n.dist_traveled").alias("dist_traveled"),
-        haversine_m("latitude", "longitude", F.col("__n.lat"), F.col("__n.lon")).alias(
-            "distance_m"))
-
-
-def classify_pings(assigned: DataFrame, snapped: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Matching status per ping: no shape, outlier, broken trip, far from the shape, or good."""
-    sn = snapped.select("city", "service_date", "gps_id", "seq", "distance_m", "vertex_lat",
-                        "vertex_lon", "dist_traveled")
-    tol = profiles.select("city", "shape_id", "tolerance_m")
-    j = assigned.join(sn, ["city", "service_date", "gps_id"], "left").join(
-        tol, ["city", "shape_id"], "left")
+        F.col("__n.dist_traveled").alias("dist_traveled"), F.col("__d").alias("distance_m"))
+
+
+def classify_pings(assigned: DataFrame, vertex_arrays: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Matching status per ping: no shape, outlier, broken trip, far from the shape, or good.
+
+    Pings with a shape are snapped in place (a broadcast lookup of the shape's
+    vertices), then rejoined with the shapeless ones by a union, so no ping is
+    shuffled to meet its own snap.
+    """
+    shaped = _with_nearest_vertex(assigned.filter(F.col("shape_id").isNotNull()), vertex_arrays)
+    shaped = shaped.select(*assigned.columns, F.col("__n.seq").alias("seq"),
+                           F.col("__d").alias("distance_m"),
+                           F.col("__n.lat").alias("vertex_lat"),
+                           F.col("__n.lon").alias("vertex_lon"),
+                           F.col("__n.dist_traveled").alias("dist_traveled"))
+    shapeless = assigned.filter(F.col("shape_id").isNull()).select(
+        *assigned.columns, *[F.lit(None).cast(t).alias(c) for c, t in (
+            ("seq", "long"), ("distance_m", "double"), ("vertex_lat", "double"),
+            ("vertex_lon", "double"), ("dist_traveled", "double"))])
+    tol = profiles.select(F.col("city").alias("__tcity"), F.col("shape_id").alias("__tshape"),
+                          "tolerance_m")
+    both = shaped.unionByName(shapeless)
+    j = both.join(tol, (both.city == tol["__tcity"]) & (both.shape_id == tol["__tshape"]),
+                  "left").drop("__tcity", "__tshape")
     status = F.col("segment_status")
     problem = (F.when(status == "NO_SHAPE", F.lit("NO_SHAPE"))
                .when(F.col("shape_id").isNull(), F.lit("OUTLIER_POINT"))

@@ -18,15 +18,17 @@ from pyspark.sql import functions as F
 
 
 def number_rows(df: DataFrame, partition: list[str], order: list[Column],
-                split: list[Column], name: str, start: int = 1) -> DataFrame:
+                split: list, name: str, start: int = 1) -> DataFrame:
     """Add ``name``: ``start``, ``start + 1``, ... within ``partition`` in ``order``.
 
     ``split`` must be non-decreasing along ``order`` within a partition
-    (a prefix of the ordering, e.g. the bus code and the hour of the
-    timestamp when ordering by bus code then timestamp).
+    (a prefix of the ordering, e.g. the bus code, or the bus code and the
+    hour of the timestamp, when ordering by bus code then timestamp).
+    Column names are used as they are, so the result stays hash-partitioned
+    by ``partition`` + ``split`` for later steps on those keys.
     """
-    skeys = [f"__split{i}" for i in range(len(split))]
-    keyed = df.withColumns({k: c for k, c in zip(skeys, split)})
+    skeys = [c if isinstance(c, str) else f"__split{i}" for i, c in enumerate(split)]
+    keyed = df.withColumns({k: c for k, c in zip(skeys, split) if not isinstance(c, str)})
     counts = keyed.groupBy(*partition, *skeys).agg(F.count(F.lit(1)).alias("__n"))
     before = Window.partitionBy(*partition).orderBy(*skeys).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -40,4 +42,5 @@ def number_rows(df: DataFrame, partition: list[str], order: list[Column],
     inner = Window.partitionBy(*partition, *skeys).orderBy(*order)
     out = joined.withColumn(
         name, (F.col("__offset") + F.row_number().over(inner) - 1 + start).cast("long"))
-    return out.drop(*skeys, "__offset", *[f"__o_{c}" for c in partition + skeys])
+    made = [k for k, c in zip(skeys, split) if not isinstance(c, str)]
+    return out.drop(*made, "__offset", *[f"__o_{c}" for c in partition + skeys])

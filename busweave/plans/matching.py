@@ -81,13 +81,17 @@ class MatchingRun:
     def assigned(self) -> DataFrame:
         return mt.assign_pings_to_trips(self.trajectories, self.segments)
 
+    @cached_property
+    def vertex_arrays(self) -> DataFrame:
+        return mt.shape_vertex_arrays(self.shape_points)
+
     @cached_property
     def snapped(self) -> DataFrame:
-        return mt.snap_to_shape(self.assigned, mt.shape_vertex_arrays(self.shape_points))
+        return mt.snap_to_shape(self.assigned, self.vertex_arrays)
 
     @cached_property
     def classified(self) -> DataFrame:
-        return self._cut(mt.classify_pings(self.assigned, self.snapped, self.profiles))
+        return self._cut(mt.classify_pings(self.assigned, self.vertex_arrays, self.profiles))
 
     @cached_property
     def latest(self) -> DataFrame:

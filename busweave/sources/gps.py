@@ -133,11 +133,13 @@ def assign_gps_ids(pings: DataFrame) -> DataFrame:
     """Number each city-day's pings from 1 by bus, time, latitude, longitude, line.
 
     The numbering is exact and dense but never sorts a whole day in one
-    task: days are cut into bus-hour splits first (see ``number_rows``).
+    task: days are cut into bus-day splits first (see ``number_rows``), and
+    the result stays hash-partitioned by bus-day, the key of the trajectory
+    steps that follow.
     """
     order = [F.col(c).asc_nulls_first() for c in
-             ("bus_code", "timestamp", "latitude", "longitude", "line_code")]
-    split = [F.col("bus_code"), F.date_trunc("hour", F.col("timestamp"))]
+             ("timestamp", "latitude", "longitude", "line_code")]
+    split = ["bus_code"]
     return number_rows(pings, ["city", "service_date"], order, split, "gps_id")
 
 

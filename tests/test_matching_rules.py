@@ -211,3 +211,14 @@ def test_choose_round_shape(spark):
     r = mt.choose_round_shape(cands, trips).collect()
     # R and D both start at 3; D's trips cover 3..60 (58 pings) against R's 38.
     assert [(x.shape_id, x.first_idx, x.n_pings) for x in r] == [("D", 3, 58)]
+
+
+def test_assign_ties_on_start_go_to_larger_trip_then_shape(spark):
+    traj = _traj(spark, [(i, 10 * i, -7.22) for i in range(4)])
+    segs = spark.createDataFrame([("cg", DAY, "B1", 1, None, 1, 3, "OUTLIER_POINT"),
+                                  ("cg", DAY, "B1", 2, "S2", 1, 2, "NO_PROBLEM"),
+                                  ("cg", DAY, "B1", 2, None, 1, 3, "OUTLIER_POINT")],
+                                 "city string, service_date date, bus_code string, trip_num int, "
+                                 "shape_id string, first_idx int, last_idx int, status string")
+    a = {r.idx: (r.trip_num, r.shape_id) for r in mt.assign_pings_to_trips(traj, segs).collect()}
+    assert a[1] == (2, "S2") and a[2] == (2, "S2") and a[3] == (2, None)
