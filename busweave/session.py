@@ -48,16 +48,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     created and registered; on a cluster the setting is required, because a
     machine-local folder would not be visible to the executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            # The setting reached the SQL conf only; DataFrame.checkpoint needs it here too.
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    master = spark.sparkContext.master or ""
+    master = sc.master or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
     root = tempfile.mkdtemp(prefix="busweave-")
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
     return root
 
 

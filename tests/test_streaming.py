@@ -58,3 +58,24 @@ def test_dedup_restart_emits_each_id_once(spark, odd):
     out = spark.read.parquet(f"{run}/out")
     ids = spark.read.parquet(path).select("_id").distinct().count()
     assert out.count() == ids == out.select("_id").distinct().count()
+
+
+def test_ping_ingest_restart_writes_nothing_twice(spark, odd):
+    run = tempfile.mkdtemp(prefix="busweave-ingest-")
+    paths = {c: f"{odd}/{n}.parquet" for c, n in feeds.GPS_TABLES.items()}
+    for _ in range(2):
+        for q in sf.start_ping_ingest(spark, paths, f"{run}/pings", f"{run}/quarantine", f"{run}/ck"):
+            q.awaitTermination()
+    assert spark.read.parquet(f"{run}/pings").count() == feeds.normalize_gps_feeds(spark, odd).count()
+    assert spark.read.parquet(f"{run}/quarantine").count() == feeds.gps_quarantine(spark, odd).count()
+
+
+def test_plan_legs_restart_keeps_one_version_per_request(spark, odd):
+    from busweave.streaming.changelog import current_rows
+    run = tempfile.mkdtemp(prefix="busweave-legs-")
+    path = f"{odd}/plan_responses.parquet"
+    schema = spark.read.parquet(path).schema
+    for _ in range(2):
+        sf.start_plan_legs(spark, path, schema, f"{run}/log", f"{run}/ck").awaitTermination()
+    legs = current_rows(spark, f"{run}/log", ["request_id"]).select(F.inline("legs"))
+    assert_same_rows(legs.collect(), feeds.ingest_plan_responses(spark, odd).collect(), "legs")
