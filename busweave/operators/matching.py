@@ -38,6 +38,7 @@ CANDIDATE = BUS_DAY + ["shape_id"]
 VISIT_GAP_S = 600          # a near-terminal ping this long after the previous one opens a visit
 TOLERANCE_FACTOR = 0.09    # tolerance = length / (vertices x factor)
 GARAGE_LINE = "REC"        # line code of buses running to or from the garage
+PRUNE_STRIDE = 16          # every n-th vertex gives the upper bound of the nearest-vertex search
 
 
 # ---------------------------------------------------------------- trajectories
@@ -480,11 +481,28 @@ def _with_nearest_vertex(pings: DataFrame, vertex_arrays: DataFrame) -> DataFram
         return (F.pow(F.sin((v["phi"] - F.col("__phi")) / 2), 2)
                 + F.col("__cos") * v["cos_phi"] * F.pow(F.sin((v["lmb"] - F.col("__lmb")) / 2), 2))
 
-    near = F.array_min(F.transform("vertices", lambda v: F.struct(
+    # Exact pruning: U, the smallest term over every 16th vertex, bounds the
+    # nearest vertex's term from above; since sin(x) >= 2x/pi on [0, pi/2],
+    # (dphi/pi)^2 and cos(phi1) cos(phi2) (dlambda/pi)^2 bound each vertex's
+    # term from below.  A vertex whose lower bound exceeds U cannot be the
+    # nearest (nor tie with it), so only the others are ranked exactly.
+    upper = F.array_min(F.transform(
+        F.filter("vertices", lambda v, i: i % PRUNE_STRIDE == 0), term))
+    pi = F.lit(3.141592653589793)
+
+    def may_win(v):
+        dlmb = F.abs(v["lmb"] - F.col("__lmb"))
+        dlmb = F.least(dlmb, 2 * pi - dlmb)
+        return ((F.pow((v["phi"] - F.col("__phi")) / pi, 2) <= F.col("__u"))
+                & (F.col("__cos") * v["cos_phi"] * F.pow(dlmb / pi, 2) <= F.col("__u")))
+
+    near = F.array_min(F.transform(F.filter("vertices", may_win), lambda v: F.struct(
         term(v).alias("a"), (-v["seq"]).alias("neg_seq"), v["seq"].alias("seq"),
         v["lat"].alias("lat"), v["lon"].alias("lon"), v["dist_traveled"].alias("dist_traveled"))))
-    return j.withColumn("__n", near).drop("vertices", "__phi", "__cos", "__lmb").withColumn(
-        "__d", haversine_m("latitude", "longitude", F.col("__n.lat"), F.col("__n.lon")))
+    return (j.withColumn("__u", upper).withColumn("__n", near)
+            .drop("vertices", "__phi", "__cos", "__lmb", "__u")
+            .withColumn("__d", haversine_m("latitude", "longitude", F.col("__n.lat"),
+                                           F.col("__n.lon"))))
 
 
 def snap_to_shape(assigned: DataFrame, vertex_arrays: DataFrame) -> DataFrame:

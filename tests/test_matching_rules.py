@@ -222,3 +222,44 @@ def test_assign_ties_on_start_go_to_larger_trip_then_shape(spark):
                                  "shape_id string, first_idx int, last_idx int, status string")
     a = {r.idx: (r.trip_num, r.shape_id) for r in mt.assign_pings_to_trips(traj, segs).collect()}
     assert a[1] == (2, "S2") and a[2] == (2, "S2") and a[3] == (2, None)
+
+
+def _haversine(lat1, lon1, lat2, lon2):
+    import math
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    a = (math.sin((p2 - p1) / 2) ** 2
+         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * 6371000.0 * math.asin(math.sqrt(min(1.0, a)))
+
+
+def test_pruned_snap_equals_full_search(spark):
+    import random
+    rnd = random.Random(11)
+    verts, pings = [], []
+    for k, (dlat, dlon) in enumerate([(0.0005, 0.0), (0.0, 0.0007), (0.0004, 0.0004)]):
+        lat, lon = -7.2 - 0.05 * k, -35.9
+        for seq in range(1, 301):
+            lat += dlat + rnd.uniform(-0.0002, 0.0002)
+            lon += dlon + rnd.uniform(-0.0002, 0.0002)
+            verts.append(("cg", f"S{k}", seq, lat, lon, float(seq)))
+    for gid in range(600):
+        k = gid % 3
+        v = rnd.choice([x for x in verts if x[1] == f"S{k}"])
+        spread = rnd.choice([0.0005, 0.005, 0.05])
+        pings.append(("cg", DAY, gid, f"S{k}", v[3] + rnd.uniform(-spread, spread),
+                      v[4] + rnd.uniform(-spread, spread)))
+    vdf = spark.createDataFrame(verts, "city string, shape_id string, seq long, lat double, "
+                                       "lon double, dist_traveled double")
+    pdf = spark.createDataFrame(pings, "city string, service_date date, gps_id long, "
+                                       "shape_id string, latitude double, longitude double")
+    got = {r.gps_id: (r.seq, r.distance_m)
+           for r in mt.snap_to_shape(pdf, mt.shape_vertex_arrays(vdf)).collect()}
+    assert len(got) == len(pings)
+    for _, _, gid, sid, lat, lon in pings:
+        cands = [(_haversine(lat, lon, v[3], v[4]), -v[2]) for v in verts if v[1] == sid]
+        best_d, neg_seq = min(cands)
+        seq, d = got[gid]
+        assert abs(d - best_d) <= 1e-6 * max(best_d, 1.0)
+        assert seq == -neg_seq or abs(_haversine(lat, lon, *[(v[3], v[4]) for v in verts
+                                                         if v[1] == sid and v[2] == seq][0])
+                                      - best_d) <= 1e-9 * max(best_d, 1.0)
