@@ -90,3 +90,28 @@ def test_untimed_passages_are_dropped(spark, odd):
     clean = passages.clean_passages(raw)
     assert clean.filter(F.col("gps_datetime").isNull()).count() == 0
     assert clean.count() == clean.distinct().count()
+
+
+def test_rewriting_one_day_replaces_only_that_day(spark, odd):
+    out = tempfile.mkdtemp(prefix="busweave-days-")
+    rows = feeds.export_stop_events_by_day(spark, odd, f"{out}/events")
+    days = sorted(r.service_date for r in rows.select("service_date").distinct().collect())
+    one = rows.filter(F.col("service_date") == days[0]).limit(3)
+    passages.write_passages_by_day(one, f"{out}/events")
+    back = spark.read.option("header", True).csv(f"{out}/events")
+    per_day = {str(r.service_date): r["count"] for r in back.groupBy("service_date").count().collect()}
+    want = {str(r.service_date): r["count"] for r in rows.groupBy("service_date").count().collect()}
+    want[str(days[0])] = 3
+    assert per_day == want
+
+
+def test_inferred_trips_rerun_is_stable(spark, sf001):
+    from busweave.plans import inference
+    out = tempfile.mkdtemp(prefix="busweave-inferred-")
+    inference.write_inferred_trips(spark, sf001, out)
+    first = spark.read.parquet(f"{out}/inferred_trips").count()
+    inference.write_inferred_trips(spark, sf001, out)
+    trips = spark.read.parquet(f"{out}/inferred_trips")
+    legs = spark.read.parquet(f"{out}/inferred_trip_legs")
+    assert trips.count() == first == inference.select_inferred_trips(spark, sf001).count()
+    assert legs.select("otp_user_trip_id", "otp_itinerary_id").distinct().count() == first
