@@ -139,6 +139,25 @@ def od_requests(spark: SparkSession, tables_dir: str, city: str = "cg") -> DataF
         "origin_lat", "origin_lon", "dest_lat", "dest_lon")
 
 
+def request_urls(requests: DataFrame, num_itineraries: int = 10,
+                 max_walk_m: int = 1000) -> DataFrame:
+    """Add the planner ``url`` to requests with ``router``, ``request_time`` and coordinates.
+
+    The requests need ``origin_lat, origin_lon, dest_lat, dest_lon``;
+    coordinates are written as the shortest text that reads back to the same
+    double, date and time from ``request_time``.
+    """
+    s = lambda c: F.col(c).cast("string")
+    url = F.concat(
+        F.lit("routers/"), F.coalesce(F.col("router"), F.lit("null")), F.lit("/plan?fromPlace="),
+        s("origin_lat"), F.lit(","), s("origin_lon"), F.lit("&toPlace="), s("dest_lat"),
+        F.lit(","), s("dest_lon"), F.lit("&mode=TRANSIT,WALK&date="),
+        F.date_format("request_time", "yyyy-MM-dd"), F.lit("&time="),
+        F.date_format("request_time", "HH:mm:ss"),
+        F.lit(f"&numItineraries={num_itineraries}&maxWalkingDistance={max_walk_m}"))
+    return requests.withColumn("url", url)
+
+
 def build_plan_requests(spark: SparkSession, tables_dir: str, city: str = "cg",
                         num_itineraries: int = 10, max_walk_m: int = 1000) -> DataFrame:
     """One planner request per tap with a next tap, from its stop to the next tap's stop."""
@@ -150,20 +169,22 @@ def build_plan_requests(spark: SparkSession, tables_dir: str, city: str = "cg",
     req = taps.select(
         F.col("o_boarding_id").alias("request_id"),
         add_seconds("o_boarding_datetime", -120).alias("request_time"),
-        "o_stop_lat", "o_stop_lon", "next_o_stop_lat", "next_o_stop_lon",
+        F.col("o_stop_lat").alias("origin_lat"), F.col("o_stop_lon").alias("origin_lon"),
+        F.col("next_o_stop_lat").alias("dest_lat"), F.col("next_o_stop_lon").alias("dest_lon"),
     ).withColumn("service_date", F.to_date("request_time"))
     versions = network.feed_for_dates(req, read_table(spark, tables_dir, "feeds"), city,
                                       "service_date").withColumnRenamed("feed_id", "router")
-    r = req.join(versions, "service_date", "left")
-    s = lambda c: F.col(c).cast("string")
-    url = F.concat(
-        F.lit("routers/"), F.coalesce(F.col("router"), F.lit("null")), F.lit("/plan?fromPlace="),
-        s("o_stop_lat"), F.lit(","), s("o_stop_lon"), F.lit("&toPlace="), s("next_o_stop_lat"),
-        F.lit(","), s("next_o_stop_lon"), F.lit("&mode=TRANSIT,WALK&date="),
-        F.date_format("request_time", "yyyy-MM-dd"), F.lit("&time="),
-        F.date_format("request_time", "HH:mm:ss"),
-        F.lit(f"&numItineraries={num_itineraries}&maxWalkingDistance={max_walk_m}"))
-    return r.select("request_id", "service_date", "request_time", "router", url.alias("url"))
+    r = request_urls(req.join(versions, "service_date", "left"), num_itineraries, max_walk_m)
+    return r.select("request_id", "service_date", "request_time", "router", "url")
+
+
+def od_request_urls(spark: SparkSession, tables_dir: str, city: str = "cg",
+                    num_itineraries: int = 100) -> DataFrame:
+    """Planner URLs of the origin-destination requests, routed to the feed in force."""
+    od = od_requests(spark, tables_dir, city)
+    versions = network.feed_for_dates(od, read_table(spark, tables_dir, "feeds"), city,
+                                      "service_date").withColumnRenamed("feed_id", "router")
+    return request_urls(od.join(versions, "service_date", "left"), num_itineraries)
 
 
 def write_plan_requests(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -78,7 +78,8 @@ def read_gps_feed(spark: SparkSession, path: str, layout: GpsLayout,
     """
     if fmt == "csv":
         df = (spark.read.schema(layout.schema()).option("header", True)
-              .option("mode", "PERMISSIVE").csv(path))
+              .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False).csv(path))
         return df.withColumn("source_file", F.col("_metadata.file_name"))
     return spark.read.schema(layout.schema(with_source_file=True)).format(fmt).load(path)
 

@@ -115,3 +115,24 @@ def test_inferred_trips_rerun_is_stable(spark, sf001):
     legs = spark.read.parquet(f"{out}/inferred_trip_legs")
     assert trips.count() == first == inference.select_inferred_trips(spark, sf001).count()
     assert legs.select("otp_user_trip_id", "otp_itinerary_id").distinct().count() == first
+
+
+def test_csv_readers_round_trip(spark, odd):
+    from busweave.sources import csv_tables as ct
+    readers = {"shape_points": ct.read_shapes, "shape_stops": ct.read_shape_stops,
+               "stops": ct.read_stops, "feeds": ct.read_feeds, "boardings": ct.read_boardings}
+    from tests.conftest import assert_same_rows
+    for name, reader in readers.items():
+        table = read_table(spark, odd, name)
+        folder = tempfile.mkdtemp(prefix=f"busweave-{name}-")
+        (table.write.mode("overwrite").option("header", True).option("nullValue", "-")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{folder}/t"))
+        back = reader(spark, f"{folder}/t")
+        assert back.schema.names == table.schema.names
+        assert_same_rows(back.collect(), table.select(*back.schema.names).collect(), name)
+
+
+def test_request_urls_for_od_requests(spark, sf0001):
+    rows = feeds.od_request_urls(spark, sf0001).limit(5).collect()
+    assert rows and all(r.url.startswith("routers/") and "numItineraries=100" in r.url for r in rows)
