@@ -618,3 +618,15 @@ def stop_events(passages: DataFrame, stop_map: DataFrame, shape_points: DataFram
         F.when(obs, F.col("__gd")).alias("distanceToShapePoint"),
         F.col("passage_time").alias("gps_datetime"), F.col("stop_id").alias("stopPointId"),
         F.when(obs, F.col("__gp")).otherwise(F.lit("BETWEEN")).alias("problem"))
+
+
+def stop_events_as_passages(events: DataFrame) -> DataFrame:
+    """Timed stop events in the passage layout the inference stage reads.
+
+    This lets trip inference run directly on this matcher's output instead
+    of stored passage files: the columns and types equal those of
+    ``sources.passages.clean_passages``.
+    """
+    return (events.filter(F.col("gps_datetime").isNotNull())
+            .select("service_date", "route", "tripNum", "shapeId", "shapeSequence", "busCode",
+                    "gpsPointId", "stopPointId", "gps_datetime", "problem").distinct())

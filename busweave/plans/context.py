@@ -26,11 +26,14 @@ class TransitData:
     """Inputs of one data folder and the tables derived from them."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, tolerance_minutes: float | None = 90,
-                 cut_lineage: bool = True):
+                 cut_lineage: bool = True, observed: DataFrame | None = None):
+        """``observed`` replaces the stored passages, e.g. with
+        ``operators.matching.stop_events_as_passages(match_gps_to_stops(...))``."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.tolerance_minutes = tolerance_minutes
         self.cut_lineage = cut_lineage
+        self.observed = observed
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Checkpoint a table that several later stages reuse.
@@ -62,6 +65,8 @@ class TransitData:
 
     @cached_property
     def passages(self) -> DataFrame:
+        if self.observed is not None:
+            return self.cut(self.observed)
         return self.cut(passages.clean_passages(self.table("passages")))
 
     @cached_property

@@ -263,3 +263,16 @@ def test_pruned_snap_equals_full_search(spark):
         assert seq == -neg_seq or abs(_haversine(lat, lon, *[(v[3], v[4]) for v in verts
                                                          if v[1] == sid and v[2] == seq][0])
                                       - best_d) <= 1e-9 * max(best_d, 1.0)
+
+
+def test_stop_events_feed_inference_layout(spark, sf0001):
+    from busweave.plans.context import TransitData
+    from busweave.plans.matching import MatchingRun
+    from busweave.sources.passages import clean_passages
+    from busweave.sources.tables import read_table
+    events = MatchingRun(spark, sf0001).stop_events
+    observed = mt.stop_events_as_passages(events)
+    assert observed.schema == clean_passages(read_table(spark, sf0001, "passages")).schema
+    d = TransitData(spark, sf0001, observed=observed)
+    assert d.passages.count() == observed.count() > 0
+    d.candidates.count()
