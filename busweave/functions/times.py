@@ -61,7 +61,3 @@ def add_seconds(ts, seconds) -> Column:
     """Shift a timestamp by a (possibly negative) number of seconds."""
     return F.timestamp_add("SECOND", seconds if isinstance(seconds, Column) else F.lit(seconds), _c(ts))
 
-
-def truncate_to_hour(ts) -> Column:
-    """The start of the wall-clock hour of a ``timestamp_ntz`` (time-zone independent)."""
-    return F.to_timestamp_ntz(F.date_format(_c(ts), "yyyy-MM-dd HH:00:00"))

@@ -17,7 +17,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from busweave.functions.codes import is_terminal_code
-from busweave.functions.times import truncate_to_hour
 from busweave.sources import gps, planner
 from busweave.streaming.changelog import write_changelog
 
@@ -88,34 +87,45 @@ def start_live_positions(pings: DataFrame, out: str, checkpoint: str) -> Streami
     return write_changelog(shaped, out, checkpoint)
 
 
-def start_route_activity(pings: DataFrame, out: str, checkpoint: str,
-                         minutes: int = 10) -> StreamingQuery:
+def _event_time(df: DataFrame, column: str, late_delay: str | None) -> DataFrame:
+    """Add ``__event``, the wall-clock time as a ``TIMESTAMP`` for windows and watermarks.
+
+    In a UTC session (see ``session.build_session``) the cast keeps the wall
+    clock exactly.  With ``late_delay`` a watermark lets Spark drop the state
+    of windows older than the delay: rows arriving later than that are then
+    ignored, so the default (None) keeps every row and all state.
+    """
+    out = df.withColumn("__event", F.col(column).cast("timestamp"))
+    return out.withWatermark("__event", late_delay) if late_delay else out
+
+
+def start_route_activity(pings: DataFrame, out: str, checkpoint: str, minutes: int = 10,
+                         late_delay: str | None = None) -> StreamingQuery:
     """Per route, bus and ten-minute window: the set of distinct pings seen.
 
     Keyed by bus, each state entry holds at most one bus's pings of one
     window; the route totals are summed from the changelog.
     """
-    window_start = F.window("timestamp", f"{minutes} minutes").start
-    agg = pings.groupBy("city", "line_code", window_start.alias("window_start"), "bus_code").agg(
+    ev = _event_time(pings, "timestamp", late_delay)
+    window = F.window("__event", f"{minutes} minutes")
+    agg = ev.groupBy("city", "line_code", window.alias("w"), "bus_code").agg(
         F.collect_set(F.struct("timestamp", "latitude", "longitude")).alias("pts"))
-    return write_changelog(agg, out, checkpoint,
-                           transform=lambda b: b.select("city", "line_code", "window_start",
-                                                        "bus_code", F.size("pts").alias("n")))
+    return write_changelog(agg, out, checkpoint, transform=lambda b: b.select(
+        "city", "line_code", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+        "bus_code", F.size("pts").alias("n")))
 
 
 def start_taps_per_stop_hour(spark: SparkSession, path: str, schema: StructType, out: str,
-                             checkpoint: str) -> StreamingQuery:
+                             checkpoint: str, late_delay: str | None = None) -> StreamingQuery:
     """Per stop, hour and card: the distinct tap ids, and those made at terminals."""
-    taps = read_stream(spark, path, schema)
-    agg = taps.groupBy("o_stopPointId",
-                       truncate_to_hour("o_boarding_datetime").alias("hour_start"),
-                       "cardNum").agg(
+    taps = _event_time(read_stream(spark, path, schema), "o_boarding_datetime", late_delay)
+    agg = taps.groupBy("o_stopPointId", F.window("__event", "1 hour").alias("w"), "cardNum").agg(
         F.collect_set("o_boarding_id").alias("ids"),
         F.collect_set(F.when(is_terminal_code(F.col("o_busCode")), F.col("o_boarding_id")))
         .alias("terminal_ids"))
     return write_changelog(agg, out, checkpoint, transform=lambda b: b.select(
-        "o_stopPointId", "hour_start", "cardNum", F.size("ids").alias("n_taps"),
-        F.size("terminal_ids").alias("n_terminal")))
+        "o_stopPointId", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "cardNum",
+        F.size("ids").alias("n_taps"), F.size("terminal_ids").alias("n_terminal")))
 
 
 def start_plan_legs(spark: SparkSession, path: str, schema: StructType, out: str,

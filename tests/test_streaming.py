@@ -79,3 +79,14 @@ def test_plan_legs_restart_keeps_one_version_per_request(spark, odd):
         sf.start_plan_legs(spark, path, schema, f"{run}/log", f"{run}/ck").awaitTermination()
     legs = current_rows(spark, f"{run}/log", ["request_id"]).select(F.inline("legs"))
     assert_same_rows(legs.collect(), feeds.ingest_plan_responses(spark, odd).collect(), "legs")
+
+
+def test_windowed_streams_with_a_generous_watermark_match(spark, odd):
+    from busweave.streaming.changelog import current_rows
+    run = tempfile.mkdtemp(prefix="busweave-wm-")
+    sf.start_route_activity(streams._ping_stream(spark, odd), f"{run}/log", f"{run}/ck",
+                            late_delay="3650 days").awaitTermination()
+    cur = current_rows(spark, f"{run}/log", ["city", "line_code", "window_start", "bus_code"])
+    got = cur.groupBy("city", "line_code", "window_start").agg(
+        F.sum("n").cast("long").alias("n_pings"), F.count(F.lit(1)).alias("n_buses"))
+    assert_same_rows(got.collect(), streams.stream_route_activity(spark, odd).collect(), "wm")
