@@ -554,7 +554,8 @@ def latest_ping_per_vertex(classified: DataFrame) -> DataFrame:
                     "l.problem"))
 
 
-def interpolate_passages(latest: DataFrame, shape_points: DataFrame) -> DataFrame:
+def interpolate_passages(latest: DataFrame, shape_points: DataFrame,
+                         wanted: DataFrame | None = None) -> DataFrame:
     """Passage time of every vertex of each bus trip's shape, linear in distance.
 
     Between observed vertices ``(d0, t0)`` and ``(d1, t1)`` a vertex at ``d``
@@ -562,11 +563,22 @@ def interpolate_passages(latest: DataFrame, shape_points: DataFrame) -> DataFram
     then floored to seconds (``t0`` when ``d1 = d0``).  Vertices before the
     first or after the last observation, or without a distance, get none.
     Windows run over one trip's vertices of one shape.
+
+    ``wanted`` (``city, shape_id, seq``) limits the unobserved vertices that
+    are timed, e.g. to the stop vertices: a vertex's time depends only on the
+    nearest observed vertices before and after it, which are always kept,
+    so the wanted vertices get the same times as in the full grid.
     """
     trip = ["city", "service_date", "bus_code", "trip_num", "shape_id"]
     trips = latest.select(*trip).distinct()
     verts = shape_points.select("city", "shape_id", "seq", "dist_traveled")
-    grid = trips.join(verts, ["city", "shape_id"], "inner")
+    if wanted is None:
+        grid = trips.join(verts, ["city", "shape_id"], "inner")
+    else:
+        keep = verts.join(wanted.select("city", "shape_id", "seq").distinct(),
+                          ["city", "shape_id", "seq"], "left_semi")
+        seen = latest.select(*trip, "seq").join(verts, ["city", "shape_id", "seq"], "inner")
+        grid = trips.join(keep, ["city", "shape_id"], "inner").unionByName(seen).distinct()
     obs = latest.select(*trip, "seq", "gps_id", F.col("timestamp").alias("__t"))
     g = grid.join(obs, trip + ["seq"], "left")
     ms = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),

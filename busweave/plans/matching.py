@@ -101,10 +101,16 @@ class MatchingRun:
     def passages(self) -> DataFrame:
         return mt.interpolate_passages(self.latest, self.shape_points)
 
+    @cached_property
+    def stop_map(self) -> DataFrame:
+        return network.shape_stop_map(read_table(self.spark, self.tables_dir, "shape_stops"))
+
     @cached_property
     def stop_events(self) -> DataFrame:
-        stop_map = network.shape_stop_map(read_table(self.spark, self.tables_dir, "shape_stops"))
-        return mt.stop_events(self.passages, stop_map, self.shape_points, self.profiles,
+        # Only stop vertices (plus the observed anchors) need a passage time.
+        wanted = self.stop_map.select("city", "shape_id", F.col("shape_pt_sequence").alias("seq"))
+        timed = mt.interpolate_passages(self.latest, self.shape_points, wanted)
+        return mt.stop_events(timed, self.stop_map, self.shape_points, self.profiles,
                               self.classified)
 
 
