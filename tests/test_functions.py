@@ -29,7 +29,7 @@ def test_haversine_tenth_of_a_kilometre(spark):
 
 
 def _vincenty(lat1, lon1, lat2, lon2):
-    """Plain-Python Vincenty inverse iterated to convergence (test reference)."""
+    """Plain-Python Vincenty inverse iterated to convergence, the expected value here."""
     a, f = 6378137.0, 1 / 298.257223563
     b = (1 - f) * a
     big_l = math.radians(lon2 - lon1)
