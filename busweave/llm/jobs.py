@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busweave.llm import byte_bpe, exact_dedup, near_dedup, packing
+from busweave.llm import byte_bpe, exact_dedup, near_dedup, packing, suffix_dedup
 
 # Reference SQL (DuckDB) for the exact de-duplication report.
 EXACT_DUPLICATES_SQL = r"""
@@ -52,3 +52,9 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_dedup.near_duplicate_classes(_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats in passages of 400 bytes, and a digest of what is left."""
+    cleaned = suffix_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
