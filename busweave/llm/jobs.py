@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busweave.llm import byte_bpe, exact_dedup, near_dedup, packing, suffix_dedup
+from busweave.llm import byte_bpe, exact_dedup, language, near_dedup, packing, quality, suffix_dedup
+from busweave.llm.labelled import held_out
 
 # Reference SQL (DuckDB) for the exact de-duplication report.
 EXACT_DUPLICATES_SQL = r"""
@@ -58,3 +59,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document repeats in passages of 400 bytes, and a digest of what is left."""
     cleaned = suffix_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from two thirds of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
+    model = quality.learn_quality(docs.join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    return quality.score_quality(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                                                     "score", "predicted")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from two thirds of the documents."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    return language.identify_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
