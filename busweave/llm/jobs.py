@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from busweave.llm import byte_bpe, exact_dedup, language, near_dedup, packing, quality, suffix_dedup
+from busweave.llm import (
+    byte_bpe,
+    exact_dedup,
+    language,
+    near_dedup,
+    neighbours,
+    packing,
+    quality,
+    suffix_dedup,
+    url_filter,
+)
 from busweave.llm.labelled import held_out
 
 # Reference SQL (DuckDB) for the exact de-duplication report.
@@ -76,3 +86,30 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.learn_languages(docs.where(~held_out(F.col("doc_id"))))
     return language.identify_languages(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+# Which addresses a crawl may keep: host, path prefix, verdict.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's address may be kept; addresses that repeat an earlier page's article are listed for blocking."""
+    pages = _table(spark, tables_dir, "pages")
+    article = F.regexp_extract("html", r"(?s)<(article|main)\b.*</\1>", 0)
+    copies = pages.select("page_id", article.alias("body"), url_filter.canonical_url(F.col("url")).alias("address"))
+    copies = copies.where("body != ''").withColumn("body", F.md5("body"))
+    originals = copies.groupBy("body").agg(F.min_by("address", "page_id").alias("original"), F.count("*").alias("n"))
+    mirrors = copies.join(originals.where("n > 1"), "body").where("address != original").select("address").distinct()
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, mirrors)
