@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from busweave.llm import (
     byte_bpe,
     exact_dedup,
+    html_text,
     language,
     near_dedup,
     neighbours,
@@ -113,3 +114,9 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     mirrors = copies.join(originals.where("n > 1"), "body").where("address != original").select("address").distinct()
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(pages, rules, mirrors)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = html_text.extract_main_text(_table(spark, tables_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))

@@ -270,3 +270,13 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
 
     joined = docs.withColumn("text_key", key).join(ranges, "text_key", "left").drop("text_key")
     return joined.mapInArrow(remove, extended(docs, "kept binary, n_bytes long, n_removed long, n_spans long"))
+
+
+def cut_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
+    """The documents with repeated passages cut out of their text; untouched texts stay as they are, null ones too.
+
+    A character that a cut splits goes as well.
+    """
+    cleaned = remove_repeated_passages(docs, text_col, id_col)
+    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    return cleaned.withColumn(text_col, F.when(F.col("n_removed") > 0, rest).otherwise(F.col(text_col))).select(docs.columns)
