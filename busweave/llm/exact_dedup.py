@@ -47,12 +47,7 @@ def mark_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that stay, with their own columns and untouched text; a row delivered twice stays once."""
-    kept = (
-        mark_exact_duplicates(docs, id_col, text_col).where("kept")
-        .select(F.col("doc_id").alias("__id"), F.col("text_sha256").alias("__sha")).distinct()
-    )
-    body = F.sha2(normalised_text(F.col(text_col)), 256)
-    return (
-        docs.join(kept, F.col(id_col).eqNullSafe(F.col("__id")) & (body == F.col("__sha")), "left_semi")
-        .dropDuplicates([id_col])
-    )
+    kept = mark_exact_duplicates(docs, id_col, text_col).where("kept").select(
+        F.struct("doc_id", "text_sha256").alias("__row"))
+    row = F.struct(F.col(id_col).alias("doc_id"), F.sha2(normalised_text(F.col(text_col)), 256).alias("text_sha256"))
+    return docs.withColumn("__row", row).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")

@@ -87,6 +87,11 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
 
 
+def text_key(words: Column) -> Column:
+    """A 128-bit name for a sequence of words."""
+    return F.unhex(F.md5(F.concat_ws(" ", words)))
+
+
 def _as_lists(column: pa.Array) -> Iterator[np.ndarray]:
     """The rows of a column of integer lists, as views into its values."""
     values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
@@ -165,7 +170,7 @@ def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float = SIMIL
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id``, ``class_id`` (smallest id of its class), ``class_size`` and ``kept`` for every row.
+    """``doc_id``, ``class_id`` (smallest id of its class), ``class_size``, ``kept`` and ``text_key`` for every row.
 
     Texts are sets of word shingles; those with a Jaccard similarity of at least
     ``similarity`` are linked, and linked texts form a class.  Texts with the same
@@ -175,11 +180,11 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     A text of fewer words than a shingle is one shingle.  Texts without words, null
     ones included, form one class: they are equal.  Rows that repeat an id fall in
-    the class of their own text; of rows equal in text and id all are ``kept`` or
-    none.  An empty table gives an empty result.  Other columns are ignored.
+    the class of their own text; rows equal in text and id are all ``kept`` or none.
+    A null id is smaller than any other.  An empty table gives an empty result.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    rows = rows.withColumn("node", F.unhex(F.md5(F.concat_ws(" ", "words"))))
+    rows = rows.withColumn("node", text_key(F.col("words")))
     hashed = rows.select("node", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
     members = staged(rows.select("doc_id", "node"), "members")
 
@@ -195,13 +200,17 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     for more in links[1:]:
         edges = edges.union(more)
     labels = connected_components(edges)
-    placed = members.join(labels, "node", "left").select("doc_id", F.coalesce("component", "node").alias("component"))
-    classes = placed.groupBy("component").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("class_size"))
+    placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    row = F.struct("doc_id", "node")
+    classes = placed.groupBy("component").agg(F.min(row).alias("first"), F.count("*").alias("class_size"))
     return placed.join(classes, "component").select(
-        "doc_id", "class_id", "class_size", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+        "doc_id", F.col("first.doc_id").alias("class_id"), "class_size", row.eqNullSafe(F.col("first")).alias("kept"),
+        F.col("node").alias("text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that stay, one of each class, with their own columns."""
-    kept = near_duplicate_classes(docs, id_col, text_col).where("kept").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("__id")), "left_semi").dropDuplicates([id_col])
+    """The documents that stay, one of each class, with their own columns; a row delivered twice stays once."""
+    kept = near_duplicate_classes(docs, id_col, text_col).where("kept").select(
+        F.struct("doc_id", "text_key").alias("__row"))
+    row = F.struct(F.col(id_col).alias("doc_id"), text_key(words_of(F.col(text_col))).alias("text_key"))
+    return docs.withColumn("__row", row).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
