@@ -1,7 +1,12 @@
-"""Adding columns to Arrow batches, which keep nulls and 64-bit ids exact."""
+"""Helpers for functions over Arrow batches, which keep nulls and 64-bit ids exact."""
 
 from __future__ import annotations
 
+import sys
+import types
+from collections.abc import Callable, Hashable
+from typing import Any
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -15,3 +20,15 @@ def extended(df: DataFrame, columns: str) -> T.StructType:
 def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     """``batch`` followed by ``columns``."""
     return pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
+
+
+def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """An object made once in each Python worker process and kept for the tasks that follow there.
+
+    Functions reach a worker anew with every task, so their own globals do not last;
+    caches that pay off over many tasks do better here.
+    """
+    kept = sys.modules.setdefault("_corpus_worker_objects", types.ModuleType("_corpus_worker_objects")).__dict__
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]

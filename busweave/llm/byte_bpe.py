@@ -11,12 +11,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from busweave.llm.batches import extended, with_columns
+from busweave.llm.batches import extended, kept_in_worker, with_columns
 
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 6
-CACHED_PIECES = 600_000
+CACHED_PIECES = 800_000
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -157,7 +157,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text",
     docs = docs.drop("ids", "n_tokens")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _Pieces(TreeBPE(parse_ranks(content)), pattern)
+        pieces = kept_in_worker(("pieces", content, pattern), lambda: _Pieces(TreeBPE(parse_ranks(content)), pattern))
         for batch in batches:
             ids = [pieces.document(t or "") for t in batch[text_col].to_pylist()]
             yield with_columns(batch, ids=pa.array(ids, pa.binary()),

@@ -25,18 +25,18 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     return linked.where("a != b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (its smallest node) for every node with an edge (``a``, ``b``).
+def connected_components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``component`` (its smallest node) for every node with an edge (``a``, ``b``); and edges that tell the same.
 
     Alternates large-star and small-star steps, each a distributed aggregation and
     join over a written table, until the edges are stars around the smallest nodes.
+    The second result has one edge per node, to go on from when more edges come.
     """
     edges = staged(edges.where("a != b").distinct(), "edges")
     before = None
     while True:
-        edges = staged(_stars(_stars(edges, larger=True), larger=False), "edges")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = now
+        if now == before or not now[0]:
+            centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(centres), edges
+        edges, before = staged(_stars(_stars(edges, larger=True), larger=False), "edges"), now

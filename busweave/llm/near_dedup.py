@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from busweave.llm.components import connected_components
 from busweave.llm.staging import staged
+from busweave.llm.url_filter import BloomFilter
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -58,26 +59,26 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None,
     cells = np.ceil(weights).astype("int64")
     element = np.repeat(np.arange(len(elements)), cells)
     row = np.arange(len(element)) - np.repeat(np.cumsum(cells) - cells, cells)
-    seeds = mixed(elements[element] + mixed(row.astype("uint64") + np.uint64(1)))
+    seeds = mixed(elements[element] + row.astype("uint64"))
     missing, rank = np.ones(coordinates, dtype=bool), 0
     step = int(np.ceil(coordinates * (np.log(coordinates) + 2) / weights.sum()))
     while missing.any():
-        layers = np.arange(rank, rank + step, dtype="uint64")
-        cell = mixed(seeds[:, None] + mixed(layers + np.uint64(1 << 40))[None, :])
-        darts = np.searchsorted(DARTS_PER_CELL, (cell >> np.uint64(11)) / float(1 << 53))
-        at = np.repeat(np.arange(cell.size), darts.ravel())
-        nth = np.arange(len(at)) - np.repeat(np.cumsum(darts.ravel()) - darts.ravel(), darts.ravel())
-        dart = mixed(cell.ravel()[at] + nth.astype("uint64") + np.uint64(1))
-        height = row[at // step] + (mixed(dart + np.uint64(1)) >> np.uint64(11)) / float(1 << 53)
+        layers = np.arange(rank + 1, rank + step + 1, dtype="uint64") << np.uint64(32)
+        cell = mixed(seeds[:, None] + layers[None, :]).ravel()
+        darts = np.searchsorted(DARTS_PER_CELL, (cell >> np.uint64(11)) * 2.0 ** -53)
+        at = np.repeat(np.arange(len(cell)), darts)
+        nth = np.arange(len(at)) - np.repeat(np.cumsum(darts) - darts, darts)
+        dart = mixed(cell[at] + nth.astype("uint64") + np.uint64(1))
+        place = mixed(dart)
+        height = row[at // step] + (place >> np.uint64(32)) * 2.0 ** -32
         below = height < weights[element[at // step]]
-        at, dart = at[below], dart[below]
-        ranks = at % step + (mixed(dart + np.uint64(2)) >> np.uint64(11)) / float(1 << 53)
-        coordinate = (dart % np.uint64(coordinates)).astype("int64")
-        order = np.lexsort((ranks, coordinate))
-        found, first = np.unique(coordinate[order], return_index=True)
-        new = missing[found]
-        signature[found[new]] = dart[order][first[new]]
-        missing[found] = False
+        at, dart, place = at[below], dart[below], place[below]
+        order = np.argsort(-(at % step + (place & np.uint64(0xFFFFFFFF)) * 2.0 ** -32))
+        coordinate = (dart[order] % np.uint64(coordinates)).astype("int64")
+        found = np.zeros(coordinates, dtype="uint64")
+        found[coordinate] = dart[order]  # the last, lowest-ranked dart of a coordinate stays
+        signature[missing] = found[missing]
+        missing[coordinate] = False
         rank += step
     return signature
 
@@ -92,6 +93,11 @@ def text_key(words: Column) -> Column:
     return F.unhex(F.md5(F.concat_ws(" ", words)))
 
 
+def hashed_words(rows: DataFrame) -> DataFrame:
+    """``node`` and ``words`` (a hash of each word) of rows with ``node`` and ``body``."""
+    return rows.select("node", F.transform(words_of(F.col("body")), lambda w: F.xxhash64(w)).alias("words"))
+
+
 def _as_lists(column: pa.Array) -> Iterator[np.ndarray]:
     """The rows of a column of integer lists, as views into its values."""
     values, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_numpy()
@@ -131,41 +137,45 @@ def shingle_sets(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
     return texts.select("node", "words").mapInArrow(collect, "node binary, shingles array<bigint>")
 
 
-def similar_links(buckets: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> list[DataFrame]:
-    """Verified links (``a``, ``b``) between texts that share a bucket, without pairing a bucket's members.
+def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets have at least the given Jaccard similarity."""
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    return (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
+        .select("a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("both"))
+        .where(F.col("shared") >= similarity * (F.col("both") - F.col("shared"))).select("a", "b")
+    )
+
+
+def similar_classes(buckets: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``node`` and ``component`` of texts linked through verified pairs that share a bucket.
 
-    Each round, every open member of a bucket is compared with a few hubs of that
-    bucket.  A member that is similar to a hub is linked and leaves, as do the hubs;
-    the rest meet new hubs, four times as many in each round, until no bucket has
-    two open members.  A bucket full of copies thus costs one comparison per member,
-    and one full of texts that differ is still compared to its end.
+    A bucket's members are not paired with each other.  Each round compares them with a
+    few hubs, which then leave the bucket, and joins what is similar into classes.  A
+    bucket whose members are all in one class is done: no further link could change
+    anything.  In the others the members meet new hubs outside their own class, sixteen
+    times as many each round, so every pair that could still join two classes is compared.
     """
-    links, hubs_per_bucket = [], 1
+    links = labels = None
+    hubs_per_bucket = 1
     while True:
-        hubs = (
-            buckets.groupBy("bucket", F.pmod(F.xxhash64("node", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket)))
-            .agg(F.min("node").alias("hub")).select("bucket", "hub")
-        )
-        pairs = buckets.join(hubs, "bucket").where("node != hub")
-        distinct = pairs.select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-        compared = (
-            distinct.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
-            .withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
-            .where(F.col("shared") >= similarity * (F.size("of_a") + F.size("of_b") - F.col("shared")))
-        )
-        found = staged(compared.select("a", "b"), "links")
-        links.append(found)
-        settled = found.select(F.col("a").alias("node"), F.col("b").alias("hub")).union(
-            found.select(F.col("b").alias("node"), F.col("a").alias("hub")))
-        done = pairs.join(settled, ["node", "hub"], "left_semi").select("bucket", "node").union(
-            hubs.select("bucket", F.col("hub").alias("node")))
-        rest = buckets.join(done, ["bucket", "node"], "left_anti")
-        several = rest.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        buckets = staged(rest.join(several, "bucket"), "open_buckets")
+        slot = F.pmod(F.xxhash64("node", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket))
+        hubs = buckets.groupBy("bucket", slot).agg(F.min(F.struct("node", "component")).alias("hub")).select(
+            "bucket", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
+        pairs = buckets.join(hubs, "bucket").where("node != hub AND component != hub_component").select(
+            F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+        found = _similar(pairs, sets, similarity)
+        labels, links = connected_components(found if links is None else links.union(found))
+        rest = buckets.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
+        rest = rest.drop("component").join(labels, "node", "left").select(
+            "bucket", "node", F.coalesce("component", "node").alias("component"))
+        mixed_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+            "low != high").select("bucket")
+        buckets = staged(rest.join(mixed_buckets, "bucket"), "open_buckets")
         if buckets.isEmpty():
-            return links
-        hubs_per_bucket *= 4
+            return labels
+        hubs_per_bucket *= 16
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -183,23 +193,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     the class of their own text; rows equal in text and id are all ``kept`` or none.
     A null id is smaller than any other.  An empty table gives an empty result.  Other columns are ignored.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), words_of(F.col(text_col)).alias("words"))
-    rows = rows.withColumn("node", text_key(F.col("words")))
-    hashed = rows.select("node", F.transform("words", lambda w: F.xxhash64(w)).alias("words"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"),
+                       text_key(words_of(F.col(text_col))).alias("node"))
     members = staged(rows.select("doc_id", "node"), "members")
 
-    buckets = staged(band_buckets(hashed, shingle_words=shingle_words).distinct(), "buckets")
-    shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    shared = staged(buckets.join(shared, "bucket"), "shared_buckets")
+    buckets = staged(band_buckets(hashed_words(rows), shingle_words=shingle_words).distinct(), "buckets")
+    several = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    shared = staged(buckets.join(several, "bucket").withColumn("component", F.col("node")), "shared_buckets")
     candidates = shared.select("node").distinct()
-    sets = shingle_sets(hashed.join(candidates, "node", "left_semi"), shingle_words)
-    sets = staged(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "shingles")
-
-    links = similar_links(shared, sets, similarity)
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.union(more)
-    labels = connected_components(edges)
+    likely = BloomFilter(candidates)
+    sets = hashed_words(rows.where(likely.may_contain(F.col("node")))).join(candidates, "node", "left_semi")
+    sets = shingle_sets(sets, shingle_words).groupBy("node").agg(F.first("shingles").alias("shingles"))
+    labels = similar_classes(shared, staged(sets, "shingles"), similarity)
     placed = members.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     row = F.struct("doc_id", "node")
     classes = placed.groupBy("component").agg(F.min(row).alias("first"), F.count("*").alias("class_size"))

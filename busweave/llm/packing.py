@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from busweave.llm.batches import kept_in_worker
 from busweave.llm.staging import staged
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_200_000
 # Python's str.split() also cuts at these four control characters, which are no white space in Unicode.
 SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
+def _byte_signs() -> dict[int, str]:
+    """Byte-level vocabularies write visible Latin-1 characters as themselves and the other bytes from U+0100 on."""
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
+
+
 class _WordIds(dict):
     """Token ids (little-endian 32-bit) by white-space-delimited word.
 
     The vocabulary's split pattern drops white space and no match spans it, so a
-    text's ids are its words' ids in a row.
+    text's ids are its words' ids in a row.  A word is normalised and split as the
+    vocabulary file says; its pieces, far fewer than the words, are encoded once.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -33,22 +45,30 @@ class _WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-
-    def learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self[word] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def documents(self, texts: list[str]) -> Iterator[bytes]:
-        for text in texts:
-            if any(c in text for c in SEPARATOR_CONTROLS):
-                ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-                yield np.array(ids, dtype="<u4").tobytes()
-                continue
-            if len(self) > CACHED_WORDS:
-                self.clear()
-            words = text.split()
-            self.learn(list({w for w in words if w not in self}))
-            yield b"".join([self[w] for w in words])
+        self.normalise, self.encode = self.tokenizer.normalizer.normalize_str, self.tokenizer.model.tokenize
+        split = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"][0]
+        self.pieces_of = regex.compile(split["pattern"]["Regex"]).findall
+        self.signs, self.pieces = _byte_signs(), {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = b"".join(map(self.piece, self.pieces_of(word.lower() if word.isascii() else self.normalise(word))))
+        return ids
+
+    def piece(self, text: str) -> bytes:
+        known = self.pieces.get(text)
+        if known is None:
+            signs = text if text.isascii() and text.isprintable() else text.encode("utf-8").decode("latin-1").translate(self.signs)
+            ids = [token.id for token in self.encode(signs)]
+            known = self.pieces[text] = struct.pack(f"<{len(ids)}I", *ids)
+        return known
+
+    def document(self, text: str) -> bytes:
+        if any(c in text for c in SEPARATOR_CONTROLS):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if len(self) + len(self.pieces) > CACHED_WORDS:
+            self.clear()
+            self.pieces.clear()
+        return b"".join(map(self.__getitem__, text.split()))
 
 
 def tokenise_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
@@ -64,9 +84,10 @@ def tokenise_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, start = _WordIds(tokenizer_json), TaskContext.get().partitionId(), 0
+        words = kept_in_worker(("word ids", tokenizer_json), lambda: _WordIds(tokenizer_json))
+        part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [x + end for x in words.documents([t or "" for t in batch["body"].to_pylist()])]
+            ids = [words.document(t or "") + end for t in batch["body"].to_pylist()]
             sizes = np.array([len(x) // 4 for x in ids], dtype="int64")
             starts = start + np.cumsum(sizes) - sizes
             start += int(sizes.sum())
