@@ -117,7 +117,7 @@ _CHOSEN_TYPE = ("struct<otp_leg_id:int, otp_mode:string, bt_bus_code:string, bt_
 # One itinerary's legs, in leg order, folded left to right.  `clock` is the
 # end of the last chosen leg (midnight of the first leg's day at the start),
 # `n` the legs seen so far.  A leading walk is emitted without times and
-# back-dated once the next leg has a start.
+# back-dated when leg 2 has a start; without one it stays untimed.
 _FOLD = f"""
 aggregate(
   legs,
@@ -156,7 +156,7 @@ aggregate(
 
 # Back-date a pending leading walk to end at `start` (only while handling leg 2).
 _LEAD = """transform(ACC.out, (w, i) -> case
-    when ACC.n = 1 and i = 0 and w.otp_mode = 'WALK' and w.bt_end_time is null then
+    when l.otp_leg_id = 2 and i = 0 and w.otp_mode = 'WALK' and w.bt_end_time is null then
       named_struct('otp_leg_id', w.otp_leg_id, 'otp_mode', w.otp_mode,
                    'bt_bus_code', w.bt_bus_code, 'bt_trip_num', w.bt_trip_num,
                    'bt_start_time', timestampadd(MINUTE, -cast(rint(w.dur) as int), START),
@@ -194,7 +194,8 @@ def choose_feasible_legs(candidates: DataFrame) -> DataFrame:
     clock (ties: earlier end, then bus code, then trip) and the clock moves
     to its end; without one the leg gives no row.  A walk starts at the
     clock and lasts its planned minutes rounded half to even.  A leading
-    walk leaves the clock alone and ends when leg 2 starts.
+    walk leaves the clock alone and ends when leg 2 starts; if leg 2 finds no
+    bus, the walk has no times.
 
     Candidates are packed per leg, legs per itinerary, and one ``aggregate``
     fold over the sorted legs does the chaining, so only one itinerary's

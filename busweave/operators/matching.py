@@ -18,8 +18,7 @@ The stages follow one bus-day at a time:
 Windows are keyed by bus-day (one vehicle's day is physically bounded) or
 finer; shape tables are small network tables that Spark broadcasts while
 their measured size allows.  The sequential rules run as ``aggregate``
-folds over one candidate's anchors or one bus-day's trips, never over raw
-pings.
+folds over one candidate's anchors, never over raw pings.
 """
 
 from __future__ import annotations
@@ -37,6 +36,7 @@ CANDIDATE = BUS_DAY + ["shape_id"]
 # Default parameters of the matcher.
 VISIT_GAP_S = 600          # a near-terminal ping this long after the previous one opens a visit
 TOLERANCE_FACTOR = 0.09    # tolerance = length / (vertices x factor)
+PING_COLUMNS = ["latitude", "longitude", "distance_m"]  # carried from a ping to its stop event
 GARAGE_LINE = "REC"        # line code of buses running to or from the garage
 PRUNE_STRIDE = 16          # every n-th vertex gives the upper bound of the nearest-vertex search
 
@@ -354,68 +354,26 @@ def kept_shapes(candidates: DataFrame, trips: DataFrame, profiles: DataFrame) ->
 
 # ---------------------------------------------------------------- trip numbers
 
-_SEG_TYPE = "struct<trip_num:int, shape_id:string, first_idx:int, last_idx:int, status:string>"
-
-# Rule D over one bus-day's trips, shapes in processing order and each
-# shape's trips numbered from 1.  `b` holds, per trip number, the first index
-# of its first segment and the last index of its last segment.
-_NUMBERING = f"""
-aggregate(
-  trips,
-  named_struct('b', cast(array() as array<struct<ff:int, ll:int>>),
-               'out', cast(array() as array<{_SEG_TYPE}>)),
-  (acc, t) -> transform(array(named_struct(
-      'f', case when t.k > 1 and try_element_at(acc.b, t.k - 1).ll is not null
-                then greatest(t.first_idx, try_element_at(acc.b, t.k - 1).ll + 1) else t.first_idx end,
-      'l', case when t.k < size(acc.b) and try_element_at(acc.b, t.k + 1).ff is not null and t.last_idx >= try_element_at(acc.b, t.k + 1).ff
-                then try_element_at(acc.b, t.k + 1).ff else t.last_idx end,
-      'cur', case when t.k <= size(acc.b) then try_element_at(acc.b, t.k)
-                  else cast(null as struct<ff:int, ll:int>) end)),
-    x -> transform(array(named_struct(
-        'filler', case when x.cur.ll is not null and x.f > x.cur.ll + 1 then true else false end,
-        'f', case when x.cur.ll is not null and x.f < x.cur.ll + 1 then x.cur.ll + 1 else x.f end,
-        'l', x.l, 'cur', x.cur)),
-      y -> transform(array(named_struct(
-          'segs', concat(
-            case when y.filler then array(named_struct('trip_num', t.k, 'shape_id', cast(null as string),
-                                                       'first_idx', y.cur.ll + 1, 'last_idx', y.f,
-                                                       'status', 'OUTLIER_POINT'))
-                 else cast(array() as array<{_SEG_TYPE}>) end,
-            case when y.f < y.l then array(named_struct('trip_num', t.k, 'shape_id', t.shape_id,
-                                                        'first_idx', y.f, 'last_idx', y.l,
-                                                        'status', t.status))
-                 else cast(array() as array<{_SEG_TYPE}>) end))),
-        z -> named_struct(
-          'b', case
-            when t.k > size(acc.b) then concat(acc.b, array(
-              case when size(z.segs) = 0 then cast(null as struct<ff:int, ll:int>)
-                   else named_struct('ff', z.segs[0].first_idx, 'll', try_element_at(z.segs, -1).last_idx) end))
-            when size(z.segs) = 0 then acc.b
-            else transform(acc.b, (bb, i) -> case when i = t.k - 1 then named_struct(
-                   'ff', coalesce(bb.ff, z.segs[0].first_idx),
-                   'll', try_element_at(z.segs, -1).last_idx) else bb end)
-          end,
-          'out', concat(acc.out, z.segs)))[0])[0])[0],
-  acc -> acc.out)
-"""
-
-
 def number_trips(trips: DataFrame, kept: DataFrame) -> DataFrame:
-    """Trip segments of each bus-day: outbound and return share a trip number.
+    """Trip segments of each bus-day; an outbound trip and the return after it share a number.
 
-    Kept shapes are processed in order, each numbering its trips from 1.  A
-    trip starts after the end of trip ``k - 1`` and of any segment already in
-    ``k``, ends no later than the start of ``k + 1``, and is kept only when
-    ``first < last``.  A gap before a trip's segment within the same number is
-    emitted as a shapeless ``OUTLIER_POINT`` segment.
+    All trips on kept shapes are put in the order in which they began.  Each
+    starts after everything before it has ended, and one that has nothing left
+    by then is dropped, so segments never overlap.  A bus works through its
+    shapes in ``shape_pos`` order: the number goes up whenever a trip does not
+    continue on a later shape than the trip before it.
     """
-    t = trips.join(kept, CANDIDATE, "inner")
-    item = F.struct("shape_pos", "trip_seq", F.col("trip_seq").alias("k"), "shape_id",
-                    "first_idx", "last_idx", "status")
-    per_day = t.groupBy(*BUS_DAY).agg(F.array_sort(F.collect_list(item)).alias("trips"))
-    segs = per_day.select(*BUS_DAY, F.inline(F.expr(_NUMBERING)))
-    return segs.select(*BUS_DAY, "trip_num", "shape_id", "first_idx", "last_idx",
-                       F.col("status"))
+    order = [F.col("first_idx"), F.col("shape_pos"), F.col("shape_id"), F.col("last_idx")]
+    day = Window.partitionBy(*BUS_DAY).orderBy(*order)
+    ended = F.max("last_idx").over(day.rowsBetween(Window.unboundedPreceding, -1))
+    free = trips.join(kept, CANDIDATE, "inner").withColumn("__ended", ended)
+    free = free.withColumn("first_idx", F.greatest(F.col("first_idx"), F.col("__ended") + 1)).filter(
+        F.col("first_idx") < F.col("last_idx"))
+    continues = F.col("shape_pos") > F.lag("shape_pos").over(day)
+    new_round = F.when(continues, F.lit(0)).otherwise(F.lit(1))
+    return (free.withColumn("__new", new_round)
+            .withColumn("trip_num", F.sum("__new").over(day).cast("int"))
+            .select(*BUS_DAY, "trip_num", "shape_id", "first_idx", "last_idx", "status"))
 
 
 # ---------------------------------------------------------------- pings
@@ -546,12 +504,15 @@ def classify_pings(assigned: DataFrame, vertex_arrays: DataFrame, profiles: Data
 
 
 def latest_ping_per_vertex(classified: DataFrame) -> DataFrame:
-    """Per bus trip and shape vertex, the ping with the latest time (ties: larger id)."""
+    """Per bus trip and shape vertex, the ping with the latest time (ties: larger id).
+
+    The ping's position and distance come along, so no later stage looks pings up again.
+    """
     c = classified.filter(F.col("shape_id").isNotNull())
-    last = F.max(F.struct("timestamp", "gps_id", "problem")).alias("l")
+    last = F.max(F.struct("timestamp", "gps_id", "problem", *PING_COLUMNS)).alias("l")
     return (c.groupBy(*BUS_DAY, "trip_num", "shape_id", "seq").agg(last)
             .select(*BUS_DAY, "trip_num", "shape_id", "seq", "l.gps_id", "l.timestamp",
-                    "l.problem"))
+                    "l.problem", *[f"l.{name}" for name in PING_COLUMNS]))
 
 
 def interpolate_passages(latest: DataFrame, shape_points: DataFrame,
@@ -567,7 +528,8 @@ def interpolate_passages(latest: DataFrame, shape_points: DataFrame,
     ``wanted`` (``city, shape_id, seq``) limits the unobserved vertices that
     are timed, e.g. to the stop vertices: a vertex's time depends only on the
     nearest observed vertices before and after it, which are always kept,
-    so the wanted vertices get the same times as in the full grid.
+    so the wanted vertices get the same times as in the full grid.  Columns of
+    the observing ping that ``latest`` carries are kept; they are null elsewhere.
     """
     trip = ["city", "service_date", "bus_code", "trip_num", "shape_id"]
     trips = latest.select(*trip).distinct()
@@ -579,7 +541,8 @@ def interpolate_passages(latest: DataFrame, shape_points: DataFrame,
                           ["city", "shape_id", "seq"], "left_semi")
         seen = latest.select(*trip, "seq").join(verts, ["city", "shape_id", "seq"], "inner")
         grid = trips.join(keep, ["city", "shape_id"], "inner").unionByName(seen).distinct()
-    obs = latest.select(*trip, "seq", "gps_id", F.col("timestamp").alias("__t"))
+    carried = [c for c in ["problem", *PING_COLUMNS] if c in latest.columns]
+    obs = latest.select(*trip, "seq", "gps_id", F.col("timestamp").alias("__t"), *carried)
     g = grid.join(obs, trip + ["seq"], "left")
     ms = F.timestamp_diff("MILLISECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                           F.col("__t"))
@@ -600,36 +563,36 @@ def interpolate_passages(latest: DataFrame, shape_points: DataFrame,
     between = F.timestamp_add("SECOND", secs,
                               F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     passage = F.when(F.col("observed"), F.col("__t")).when(
-        F.col("__a").isNotNull() & F.col("__b").isNotNull(), between)
+        d.isNotNull() & F.col("__a").isNotNull() & F.col("__b").isNotNull(), between)
     return g.withColumn("passage_time", passage).select(
-        *trip, "seq", "dist_traveled", "gps_id", "passage_time", "observed")
+        *trip, "seq", "dist_traveled", "gps_id", "passage_time", "observed", *carried)
 
 
 def stop_events(passages: DataFrame, stop_map: DataFrame, shape_points: DataFrame,
-                profiles: DataFrame, classified: DataFrame) -> DataFrame:
-    """Interpolated vertices that serve a stop, in the matcher's stop-event layout."""
+                profiles: DataFrame) -> DataFrame:
+    """Interpolated vertices that serve a stop, in the matcher's stop-event layout.
+
+    ``passages`` carry what is known of the observing ping, so only small
+    network tables are joined here.
+    """
     m = stop_map.select("city", "shape_id", F.col("shape_pt_sequence").alias("seq"), "stop_id")
     v = shape_points.select("city", "shape_id", "seq", F.col("lat").alias("shapeLat"),
                             F.col("lon").alias("shapeLon"))
     prof = profiles.select("city", "shape_id", "route", F.col("route_frequency").alias(
         "routeFrequency"))
-    pings = classified.select("city", "service_date", "gps_id", F.col("latitude").alias("__glat"),
-                              F.col("longitude").alias("__glon"),
-                              F.col("distance_m").alias("__gd"), F.col("problem").alias("__gp"))
     j = (passages.join(m, ["city", "shape_id", "seq"], "inner")
-         .join(v, ["city", "shape_id", "seq"], "left").join(prof, ["city", "shape_id"], "left")
-         .join(pings, ["city", "service_date", "gps_id"], "left"))
+         .join(v, ["city", "shape_id", "seq"], "left").join(prof, ["city", "shape_id"], "left"))
     obs = F.col("observed")
     return j.select(
         "city", "service_date", "route", F.col("trip_num").alias("tripNum"),
         F.col("shape_id").alias("shapeId"), "routeFrequency",
         F.col("seq").alias("shapeSequence"), "shapeLat", "shapeLon",
         F.col("dist_traveled").alias("distanceTraveledShape"), F.col("bus_code").alias("busCode"),
-        F.when(obs, F.col("gps_id")).alias("gpsPointId"),
-        F.when(obs, F.col("__glat")).alias("gpsLat"), F.when(obs, F.col("__glon")).alias("gpsLon"),
-        F.when(obs, F.col("__gd")).alias("distanceToShapePoint"),
+        F.col("gps_id").alias("gpsPointId"),
+        F.col("latitude").alias("gpsLat"), F.col("longitude").alias("gpsLon"),
+        F.col("distance_m").alias("distanceToShapePoint"),
         F.col("passage_time").alias("gps_datetime"), F.col("stop_id").alias("stopPointId"),
-        F.when(obs, F.col("__gp")).otherwise(F.lit("BETWEEN")).alias("problem"))
+        F.when(obs, F.col("problem")).otherwise(F.lit("BETWEEN")).alias("problem"))
 
 
 def stop_events_as_passages(events: DataFrame) -> DataFrame:

@@ -112,31 +112,41 @@ def departures_at_stops(spark: SparkSession, tables_dir: str,
     return p.join(stations, "stopPointId", "left_semi").select(*passages.PASSAGE_COLUMNS)
 
 
-def od_requests(spark: SparkSession, tables_dir: str, city: str = "cg") -> DataFrame:
-    """Departures crossed with every stop of the feed in force, 3 h 2 min earlier.
-
-    Destinations are joined on the feed version, so each departure meets
-    only its own feed's stops (a network table, bounded by the stop count).
-    """
-    deps = departures_at_stops(spark, tables_dir)
+def _od_pairs(spark: SparkSession, tables_dir: str, city: str, origins: list[int] | None,
+              destinations: list[int] | None) -> DataFrame:
+    """Departures crossed with destination stops of the feed in force, with its ``feed_id``."""
     stops = read_table(spark, tables_dir, "stops").filter(F.col("city") == city)
     feeds = read_table(spark, tables_dir, "feeds")
-    versions = network.feed_for_dates(deps, feeds, city, "service_date")
-    d = deps.join(versions, "service_date", "left")
+    d = network.with_feed(departures_at_stops(spark, tables_dir, origins), feeds, city, "service_date")
     origin = stops.select(F.col("feed_id").alias("__of"), F.col("stop_id").alias("__os"),
                           F.col("stop_lat").alias("origin_lat"),
                           F.col("stop_lon").alias("origin_lon"))
     d = d.join(origin, (d.feed_id == origin["__of"]) & (d.stopPointId == origin["__os"]), "left")
+    if destinations is not None:
+        stops = stops.filter(F.col("stop_id").isin(destinations))
     dest = (stops.select(F.col("feed_id").alias("__df"), F.col("stop_id").alias("dest_stop_id"),
                          F.col("stop_lat").alias("dest_lat"), F.col("stop_lon").alias("dest_lon"))
             .dropDuplicates(["__df", "dest_stop_id"]))
-    j = d.join(dest, (d.feed_id == dest["__df"]) & (d.stopPointId != dest["dest_stop_id"]), "inner")
-    return j.select(
-        "service_date", "route", "busCode", "tripNum",
-        F.col("stopPointId").alias("origin_stop_id"),
-        F.col("gps_datetime").alias("departure_time"), "dest_stop_id",
-        add_seconds("gps_datetime", -(3 * 3600 + 2 * 60)).alias("request_time"),
-        "origin_lat", "origin_lon", "dest_lat", "dest_lon")
+    return d.join(dest, (d.feed_id == dest["__df"]) & (d.stopPointId != dest["dest_stop_id"]), "inner") \
+        .withColumn("request_time", add_seconds("gps_datetime", -(3 * 3600 + 2 * 60)))
+
+
+_OD_COLUMNS = ["service_date", "route", "busCode", "tripNum", "origin_stop_id", "departure_time",
+               "dest_stop_id", "request_time", "origin_lat", "origin_lon", "dest_lat", "dest_lon"]
+
+
+def od_requests(spark: SparkSession, tables_dir: str, city: str = "cg",
+                origins: list[int] | None = None,
+                destinations: list[int] | None = None) -> DataFrame:
+    """Departures crossed with stops of the feed in force, 3 h 2 min earlier.
+
+    ``origins`` and ``destinations`` choose stops; by default departures are
+    those at stations and every stop is a destination.  Destinations are
+    joined on the feed version, so each departure meets only its own feed's
+    stops (a network table, bounded by the stop count).
+    """
+    return _od_pairs(spark, tables_dir, city, origins, destinations).withColumnsRenamed(
+        {"stopPointId": "origin_stop_id", "gps_datetime": "departure_time"}).select(*_OD_COLUMNS)
 
 
 def request_urls(requests: DataFrame, num_itineraries: int = 10,
@@ -172,19 +182,18 @@ def build_plan_requests(spark: SparkSession, tables_dir: str, city: str = "cg",
         F.col("o_stop_lat").alias("origin_lat"), F.col("o_stop_lon").alias("origin_lon"),
         F.col("next_o_stop_lat").alias("dest_lat"), F.col("next_o_stop_lon").alias("dest_lon"),
     ).withColumn("service_date", F.to_date("request_time"))
-    versions = network.feed_for_dates(req, read_table(spark, tables_dir, "feeds"), city,
-                                      "service_date").withColumnRenamed("feed_id", "router")
-    r = request_urls(req.join(versions, "service_date", "left"), num_itineraries, max_walk_m)
+    routed = network.with_feed(req, read_table(spark, tables_dir, "feeds"), city, "service_date", "router")
+    r = request_urls(routed, num_itineraries, max_walk_m)
     return r.select("request_id", "service_date", "request_time", "router", "url")
 
 
 def od_request_urls(spark: SparkSession, tables_dir: str, city: str = "cg",
-                    num_itineraries: int = 100) -> DataFrame:
+                    num_itineraries: int = 100, origins: list[int] | None = None,
+                    destinations: list[int] | None = None) -> DataFrame:
     """Planner URLs of the origin-destination requests, routed to the feed in force."""
-    od = od_requests(spark, tables_dir, city)
-    versions = network.feed_for_dates(od, read_table(spark, tables_dir, "feeds"), city,
-                                      "service_date").withColumnRenamed("feed_id", "router")
-    return request_urls(od.join(versions, "service_date", "left"), num_itineraries)
+    pairs = _od_pairs(spark, tables_dir, city, origins, destinations).withColumnsRenamed(
+        {"stopPointId": "origin_stop_id", "gps_datetime": "departure_time", "feed_id": "router"})
+    return request_urls(pairs.select(*_OD_COLUMNS, "router"), num_itineraries)
 
 
 def write_plan_requests(spark: SparkSession, tables_dir: str, out_dir: str) -> None:

@@ -110,8 +110,7 @@ class MatchingRun:
         # Only stop vertices (plus the observed anchors) need a passage time.
         wanted = self.stop_map.select("city", "shape_id", F.col("shape_pt_sequence").alias("seq"))
         timed = mt.interpolate_passages(self.latest, self.shape_points, wanted)
-        return mt.stop_events(timed, self.stop_map, self.shape_points, self.profiles,
-                              self.classified)
+        return mt.stop_events(timed, self.stop_map, self.shape_points, self.profiles)
 
 
 def build_trajectories(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +160,7 @@ def choose_round_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 def choose_directional_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A main shape and its return shape for bus-days with many one-way shapes."""
     r = MatchingRun(spark, tables_dir)
-    return mt.choose_directional_shapes(r.candidates, r.trips, r.profiles)
+    return mt.choose_directional_shapes(r.candidates, mt.directional_trips(r.anchors), r.profiles)
 
 
 def number_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,12 +188,12 @@ def classify_pings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_ping_per_vertex(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last ping per bus trip and shape vertex."""
-    return MatchingRun(spark, tables_dir).latest
+    return MatchingRun(spark, tables_dir).latest.drop(*mt.PING_COLUMNS)
 
 
 def interpolate_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated passage time of every vertex of each bus trip's shape."""
-    return MatchingRun(spark, tables_dir).passages
+    return MatchingRun(spark, tables_dir).passages.drop("problem", *mt.PING_COLUMNS)
 
 
 def stop_events_from_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,11 +32,24 @@ def feed_in_force(days: DataFrame, feeds: DataFrame, city_col: str = "city",
     return joined.groupBy(*keys).agg(best)
 
 
-def feed_for_dates(dates: DataFrame, feeds: DataFrame, city: str,
-                   date_col: str) -> DataFrame:
-    """``(date_col, feed_id)`` for every distinct date of ``dates`` in one city."""
-    days = dates.select(date_col).distinct().withColumn("city", F.lit(city))
-    return feed_in_force(days, feeds, "city", date_col).select(date_col, "feed_id")
+def with_feed(df: DataFrame, feeds: DataFrame, city: str, date_col: str,
+              name: str = "feed_id") -> DataFrame:
+    """``df`` with the feed of ``city`` in force on each row's date.
+
+    Overlapping versions are first resolved into periods with one feed each.
+    There are as many periods as published versions, so the periods travel to
+    the rows: ``df`` is read once and never shuffled by its date, which would
+    put each day's rows in one task.
+    """
+    own = feeds.filter(F.col("city") == city)
+    starts = own.select("city", F.col("valid_from").alias("since")).union(
+        own.filter(F.col("valid_to").isNotNull()).select("city", F.date_add("valid_to", 1))).distinct()
+    until = F.lead("since").over(Window.partitionBy("city").orderBy("since"))
+    periods = feed_in_force(starts, feeds, "city", "since").withColumn("until", until).select(
+        F.col("since").alias("__valid_from"), F.col("until").alias("__valid_to"), F.col("feed_id").alias(name))
+    held = (F.col(date_col) >= F.col("__valid_from")) & (
+        F.col("__valid_to").isNull() | (F.col(date_col) < F.col("__valid_to")))
+    return df.join(F.broadcast(periods), held, "left").drop("__valid_from", "__valid_to")
 
 
 def attach_stop_columns(df: DataFrame, stops: DataFrame, feeds: DataFrame, city: str,
@@ -49,8 +62,7 @@ def attach_stop_columns(df: DataFrame, stops: DataFrame, feeds: DataFrame, city:
     ``stop_lat -> stop_lat`` the new column is ``from_stop_lat``.  Values are
     null when the id is null or absent from that feed.
     """
-    versions = feed_for_dates(df, feeds, city, date_col).withColumnRenamed("feed_id", "__feed")
-    out = df.join(versions, [date_col], "left")
+    out = with_feed(df, feeds, city, date_col, "__feed")
     st = stops.filter(F.col("city") == city)
     for prefix, id_col in stop_cols.items():
         side = st.select(F.col("feed_id").alias(f"__{prefix}_feed"),

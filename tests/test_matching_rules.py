@@ -105,8 +105,7 @@ def test_number_trips_outbound_and_return_share_numbers(spark):
                                  "shape_pos int")
     segs = mt.number_trips(trips, kept).collect()
     got = sorted((r.trip_num, r.shape_id, r.first_idx, r.last_idx) for r in segs)
-    # The return's trip 1 starts after outbound trip 1 and is capped at trip 2's start;
-    # its trip 2 starts after the outbound trip 2.
+    # Each return starts after the outbound trip before it and shares its number.
     assert got == [(1, "OUT", 0, 10), (1, "RET", 11, 25), (2, "OUT", 30, 40), (2, "RET", 41, 50)]
 
 
