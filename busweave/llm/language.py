@@ -49,14 +49,18 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
     reject_below: float = 0.5
+    least_evidence: float = 0.0
 
     @classmethod
     def fit(cls, texts: list[tuple[np.ndarray, np.ndarray]], languages: list[str], seed: int = 0) -> LanguageModel:
         """Stochastic gradient descent over texts given as distinct buckets and their shares.
 
         A fifth of the texts is set aside to calibrate: the temperature that makes the
-        scores probabilities, and the score below which a text is rejected, which at
-        most one in a thousand rightly named texts misses and which is never above 0.5.
+        scores probabilities, and two limits below which a text is rejected.  The score
+        limit is missed by at most one in a thousand rightly named texts and never above
+        0.5.  Subwords that were never seen add nothing to a text's average, so a text in
+        a foreign language has a short average vector: less than a third as long as nearly
+        every known text's.
         """
         names = sorted(set(languages))
         rng = np.random.default_rng(seed)
@@ -78,7 +82,8 @@ class LanguageModel:
                 model.embeddings[buckets] -= 20 * rate * shares[:, None] * back
                 done += 1
         if len(aside):
-            logits = np.stack([texts[i][1] @ model.embeddings[texts[i][0]] @ model.weights for i in aside])
+            hidden = np.stack([texts[i][1] @ model.embeddings[texts[i][0]] for i in aside])
+            logits = hidden @ model.weights
             rows, truth = np.arange(len(aside)), target[aside]
             loss = {t: -np.log(softmax(logits / t)[rows, truth] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
             model.temperature = float(min(loss, key=loss.get))
@@ -86,6 +91,7 @@ class LanguageModel:
             right = scores.max(axis=1)[scores.argmax(axis=1) == truth]
             if len(right):
                 model.reject_below = float(min(0.5, np.quantile(right, 0.001)))
+                model.least_evidence = float(np.quantile(np.linalg.norm(hidden, axis=1), 0.001) / 3)
         return model
 
     def predict(self, text: str) -> tuple[str, float, bool]:
@@ -96,9 +102,11 @@ class LanguageModel:
         for buckets in subwords(text):
             total += self.embeddings[buckets].sum(axis=0)
             count += len(buckets)
-        scores = softmax(total / max(count, 1) @ self.weights / self.temperature)
+        hidden = total / max(count, 1)
+        scores = softmax(hidden @ self.weights / self.temperature)
         best = int(scores.argmax())
-        return self.languages[best], float(scores[best]), bool(scores[best] >= self.reject_below)
+        accepted = scores[best] >= self.reject_below and np.linalg.norm(hidden) >= self.least_evidence
+        return self.languages[best], float(scores[best]), bool(accepted)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

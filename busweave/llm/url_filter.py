@@ -94,7 +94,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, listed: DataFrame, id_col: st
                            F.length("path").alias("path_length"))
     lengths = sorted(r[0] for r in entries.select("path_length").distinct().collect())
     list_keys = entries.groupBy("key").agg(F.max("verdict").alias("entry")).union(
-        listed.select(F.col(listed.columns[0]).alias("key")).where("key IS NOT NULL").distinct()
+        listed.toDF("key").where("key IS NOT NULL").distinct()
         .withColumn("entry", F.lit("listed")))
     bloom = BloomFilter(list_keys.select("key"), most_filter_bytes)
 
