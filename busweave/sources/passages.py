@@ -22,8 +22,8 @@ def _value(name: str) -> F.Column:
     return F.when(c != "-", c)
 
 
-def typed_passages(raw: DataFrame) -> DataFrame:
-    """All passages typed; untimed rows keep a null ``gps_datetime``."""
+def typed_passages(raw: DataFrame, more: dict[str, F.Column] | None = None) -> DataFrame:
+    """All passages typed; untimed rows keep a null ``gps_datetime``.  ``more`` names further columns to derive."""
     day = F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1)
     return raw.select(
         F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd").alias("service_date"),
@@ -36,6 +36,7 @@ def typed_passages(raw: DataFrame) -> DataFrame:
         _value("stopPointId").try_cast("long").alias("stopPointId"),
         parse_dmy_seconds(F.col("gps_datetime")).alias("gps_datetime"),
         _value("problem").alias("problem"),
+        *[column.alias(name) for name, column in (more or {}).items()],
     )
 
 
