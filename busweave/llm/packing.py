@@ -103,7 +103,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, sequen
     """Cut the documents' joint token stream into windows of ``sequence_length``; one row per piece.
 
     The first pass tokenises once and writes the ids.  Prefix sums over the tasks'
-    token totals (one row per task) turn each document's place in its task into its
+    token totals (one row per task, so they travel to the tokens) turn each document's place in its task into its
     place in the whole stream, so the second pass cuts windows without moving or
     sorting any tokens.  A window that spans two documents or two tasks is made of
     pieces from both, which carry the same ``sequence_id``.
@@ -117,7 +117,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 1, sequen
     totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_offset"))
-    placed = tokens.join(offsets, "part").withColumn("position", F.col("part_offset") + F.col("part_start"))
+    placed = tokens.join(F.broadcast(offsets), "part").withColumn("position", F.col("part_offset") + F.col("part_start"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
