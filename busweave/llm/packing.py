@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 from collections.abc import Iterator
 
@@ -20,7 +21,7 @@ from busweave.llm.staging import staged
 
 CACHED_WORDS = 1_200_000
 # Python's str.split() also cuts at these four control characters, which are no white space in Unicode.
-SEPARATOR_CONTROLS = ("\x1c", "\x1d", "\x1e", "\x1f")
+SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
 
 
 def _byte_signs() -> dict[int, str]:
@@ -51,7 +52,12 @@ class _WordIds(dict):
         self.signs, self.pieces = _byte_signs(), {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = b"".join(map(self.piece, self.pieces_of(word.lower() if word.isascii() else self.normalise(word))))
+        if word.isascii():
+            text = word.lower()
+            ids = self.piece(text) if text.isalpha() else b"".join(map(self.piece, self.pieces_of(text)))
+        else:
+            ids = b"".join(map(self.piece, self.pieces_of(self.normalise(word))))
+        self[word] = ids
         return ids
 
     def piece(self, text: str) -> bytes:
@@ -63,7 +69,7 @@ class _WordIds(dict):
         return known
 
     def document(self, text: str) -> bytes:
-        if any(c in text for c in SEPARATOR_CONTROLS):
+        if SEPARATOR_CONTROLS.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(self) + len(self.pieces) > CACHED_WORDS:
             self.clear()
