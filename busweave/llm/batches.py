@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import sys
 import types
 from collections.abc import Callable, Hashable
@@ -26,9 +27,11 @@ def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
     """An object made once in each Python worker process and kept for the tasks that follow there.
 
     Functions reach a worker anew with every task, so their own globals do not last;
-    caches that pay off over many tasks do better here.
+    caches that pay off over many tasks do better here.  They are left out of garbage
+    collection, which would walk through all their entries again and again.
     """
     kept = sys.modules.setdefault("_corpus_worker_objects", types.ModuleType("_corpus_worker_objects")).__dict__
     if key not in kept:
         kept[key] = make()
+        gc.freeze()
     return kept[key]
