@@ -148,6 +148,20 @@ def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """``node``, ``size`` (its shingles) and ``common``: how many of them some other text of ``sets`` has as well.
+
+    Two texts share at most the smaller ``common``, which bounds their similarity without comparing them.
+    """
+    name = [F.xxhash64("node"), F.xxhash64(F.lit(1), "node")]  # 128 bits that aggregate as plain numbers
+    owners = sets.select(F.explode("shingles").alias("shingle"), name[0].alias("p"), name[1].alias("q"))
+    sole = owners.groupBy("shingle").agg(F.count("*").alias("n"), F.max("p").alias("p"), F.max("q").alias("q")).where(
+        "n = 1").groupBy("p", "q").agg(F.count("*").alias("sole"))
+    sizes = sets.select("node", F.size("shingles").alias("size"), name[0].alias("p"), name[1].alias("q"))
+    return sizes.join(sole, ["p", "q"], "left").select(
+        "node", "size", (F.col("size") - F.coalesce("sole", F.lit(0))).alias("common"))
+
+
 def similar_classes(buckets: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node`` and ``component`` of texts linked through verified pairs that share a bucket.
 
@@ -156,28 +170,44 @@ def similar_classes(buckets: DataFrame, sets: DataFrame, similarity: float = SIM
     bucket whose members are all in one class is done: no further link could change
     anything.  In the others the members meet new hubs outside their own class, sixteen
     times as many each round, so every pair that could still join two classes is compared.
+
+    Shingles that no other open text has tell which texts cannot have a partner any more;
+    they leave.  Hubs are the members with the fewest such shingles: in a family of edited
+    copies these are closest to the original, and so to all the others.
     """
     links = labels = None
     hubs_per_bucket = 1
+    buckets = buckets.select("bucket", "node", "component", F.lit(1).alias("size"), F.lit(1).alias("common"))
     while True:
         slot = F.pmod(F.xxhash64("node", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket))
-        hubs = buckets.groupBy("bucket", slot).agg(F.min(F.struct("node", "component")).alias("hub")).select(
-            "bucket", F.col("hub.node").alias("hub"), F.col("hub.component").alias("hub_component"))
-        pairs = buckets.join(hubs, "bucket").where("node != hub AND component != hub_component").select(
-            F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+        own = (F.col("size") - F.col("common")) / F.col("size")
+        hubs = buckets.groupBy("bucket", slot).agg(
+            F.min(F.struct(own, "node", "component", "size", "common")).alias("hub")).select(
+            "bucket", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("node", "component", "size", "common")))
+        most = F.least("common", "hub_common")
+        possible = most >= similarity * (F.col("size") + F.col("hub_size") - most)
+        pairs = buckets.join(hubs, "bucket").where("component != hub_component").where(possible).select(
+            F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b")).distinct()
         found = _similar(pairs, sets, similarity)
         labels, links = connected_components(found if links is None else links.union(found))
-        rest = buckets.join(hubs.select("bucket", F.col("hub").alias("node")), ["bucket", "node"], "left_anti")
-        rest = rest.drop("component").join(labels, "node", "left").select(
+        rest = buckets.join(hubs.select("bucket", F.col("hub_node").alias("node")), ["bucket", "node"], "left_anti")
+        rest = rest.select("bucket", "node").join(labels, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component"))
-        mixed_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-            "low != high").select("bucket")
-        buckets = staged(rest.join(mixed_buckets, "bucket"), "open_buckets")
+        rest = staged(_of_several_classes(rest), "open_buckets")
+        bounds = shared_shingles(sets.join(rest.select("node").distinct(), "node", "left_semi"))
+        rest = rest.join(bounds.where(F.col("common") >= similarity * F.col("size")), "node")
+        buckets = staged(_of_several_classes(rest), "open_buckets")
         if buckets.isEmpty():
             return labels
         hubs_per_bucket *= 16
 
 
+def _of_several_classes(buckets: DataFrame) -> DataFrame:
+    """The buckets whose members are not all in one class."""
+    spread = buckets.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return buckets.join(spread.where("low != high").select("bucket"), "bucket")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                            similarity: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``class_id`` (smallest id of its class), ``class_size``, ``kept`` and ``text_key`` for every row.
