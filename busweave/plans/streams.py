@@ -65,9 +65,7 @@ def stream_route_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "stream_route_activity")
     sf.start_route_activity(_ping_stream(spark, tables_dir), f"{run}/log",
                             f"{run}/checkpoint").awaitTermination()
-    cur = current_rows(spark, f"{run}/log", ["city", "line_code", "window_start", "bus_code"])
-    return cur.groupBy("city", "line_code", "window_start").agg(
-        F.sum("n").cast("long").alias("n_pings"), F.count(F.lit(1)).alias("n_buses"))
+    return sf.route_activity(spark.read.parquet(f"{run}/log"))
 
 
 def stream_taps_per_stop_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,10 +75,7 @@ def stream_taps_per_stop_hour(spark: SparkSession, tables_dir: str) -> DataFrame
     schema = spark.read.parquet(path).schema
     sf.start_taps_per_stop_hour(spark, path, schema, f"{run}/log",
                                 f"{run}/checkpoint").awaitTermination()
-    cur = current_rows(spark, f"{run}/log", ["o_stopPointId", "hour_start", "cardNum"])
-    return cur.groupBy("o_stopPointId", "hour_start").agg(
-        F.sum("n_taps").cast("long").alias("n_taps"), F.count(F.lit(1)).alias("n_cards"),
-        F.sum("n_terminal").cast("long").alias("n_terminal"))
+    return sf.taps_per_stop_hour(spark.read.parquet(f"{run}/log"))
 
 
 def stream_plan_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,5 +84,4 @@ def stream_plan_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = _path(tables_dir, "plan_responses")
     schema = spark.read.parquet(path).schema
     sf.start_plan_legs(spark, path, schema, f"{run}/log", f"{run}/checkpoint").awaitTermination()
-    cur = current_rows(spark, f"{run}/log", ["request_id"])
-    return cur.select(F.inline("legs"))
+    return sf.plan_legs(spark.read.parquet(f"{run}/log"))

@@ -1,10 +1,10 @@
 """Exactly-once result tables for streaming aggregations.
 
-Spark's file sink only appends, so an aggregation in ``update`` mode
-writes each micro-batch's changed rows with ``foreachBatch`` into a folder
-named after the batch id.  A replayed batch (after a restart from the
-checkpoint) overwrites its own folder, so no row is written twice; the
-current table is the row of the latest batch per key.
+Spark's file sink only appends, so each micro-batch's rows are written with
+``foreachBatch`` into a folder named after the batch id.  A replayed batch
+(after a restart from the checkpoint) overwrites its own folder, so no row
+is written twice.  Where later rows replace earlier ones, the current table
+is the row of the latest batch per key.
 """
 
 from __future__ import annotations

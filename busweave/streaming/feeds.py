@@ -4,7 +4,7 @@ Every job reads its source as a file stream with an explicit schema and
 runs with ``availableNow`` triggers, so the same code serves a scheduled
 catch-up run and a continuous one.  Sinks are exactly-once: file sinks for
 appends, batch-keyed changelogs for aggregations.  Results do not depend
-on arrival order: state holds commutative aggregates (max, count, sets).
+on arrival order, and no row is dropped for being late.
 """
 
 from __future__ import annotations
@@ -87,65 +87,65 @@ def start_live_positions(pings: DataFrame, out: str, checkpoint: str) -> Streami
     return write_changelog(shaped, out, checkpoint)
 
 
-def _event_time(df: DataFrame, column: str, late_delay: str | None) -> DataFrame:
-    """Add ``__event``, the wall-clock time as a ``TIMESTAMP`` for windows and watermarks.
+def start_route_activity(pings: DataFrame, out: str, checkpoint: str, minutes: int = 10) -> StreamingQuery:
+    """Append each batch's distinct pings with their line and ten-minute window.
 
-    In a UTC session (see ``session.build_session``) the cast keeps the wall
-    clock exactly.  With ``late_delay`` a watermark lets Spark drop the state
-    of windows older than the delay: rows arriving later than that are then
-    ignored, so the default (None) keeps every row and all state.
+    The query keeps no state, so a row counts however late it arrives;
+    :func:`route_activity` counts over the batches written so far.
     """
-    out = df.withColumn("__event", F.col(column).cast("timestamp"))
-    return out.withWatermark("__event", late_delay) if late_delay else out
+    window = F.window("timestamp", f"{minutes} minutes").start
+    seen = pings.select("city", "line_code", window.cast("timestamp_ntz").alias("window_start"),
+                        "bus_code", "timestamp", "latitude", "longitude")
+    return write_changelog(seen, out, checkpoint, transform=DataFrame.distinct)
 
 
-def start_route_activity(pings: DataFrame, out: str, checkpoint: str, minutes: int = 10,
-                         late_delay: str | None = None) -> StreamingQuery:
-    """Per route, bus and ten-minute window: the set of distinct pings seen.
-
-    Keyed by bus, each state entry holds at most one bus's pings of one
-    window; the route totals are summed from the changelog.
-    """
-    ev = _event_time(pings, "timestamp", late_delay)
-    window = F.window("__event", f"{minutes} minutes")
-    agg = ev.groupBy("city", "line_code", window.alias("w"), "bus_code").agg(
-        F.collect_set(F.struct("timestamp", "latitude", "longitude")).alias("pts"))
-    return write_changelog(agg, out, checkpoint, transform=lambda b: b.select(
-        "city", "line_code", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        "bus_code", F.size("pts").alias("n")))
+def route_activity(log: DataFrame) -> DataFrame:
+    """Distinct pings and buses per city, line and window, whichever batches they came in."""
+    per_bus = log.drop("batch_id").distinct().groupBy("city", "line_code", "window_start", "bus_code").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_bus.groupBy("city", "line_code", "window_start").agg(
+        F.sum("n").alias("n_pings"), F.count(F.lit(1)).alias("n_buses"))
 
 
 def start_taps_per_stop_hour(spark: SparkSession, path: str, schema: StructType, out: str,
-                             checkpoint: str, late_delay: str | None = None) -> StreamingQuery:
-    """Per stop, hour and card: the distinct tap ids, and those made at terminals."""
-    taps = _event_time(read_stream(spark, path, schema), "o_boarding_datetime", late_delay)
-    agg = taps.groupBy("o_stopPointId", F.window("__event", "1 hour").alias("w"), "cardNum").agg(
-        F.collect_set("o_boarding_id").alias("ids"),
-        F.collect_set(F.when(is_terminal_code(F.col("o_busCode")), F.col("o_boarding_id")))
-        .alias("terminal_ids"))
-    return write_changelog(agg, out, checkpoint, transform=lambda b: b.select(
-        "o_stopPointId", F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "cardNum",
-        F.size("ids").alias("n_taps"), F.size("terminal_ids").alias("n_terminal")))
+                             checkpoint: str) -> StreamingQuery:
+    """Append each batch's distinct taps with their stop and hour, without state; see :func:`taps_per_stop_hour`."""
+    hour = F.date_trunc("hour", "o_boarding_datetime").cast("timestamp_ntz")
+    taps = read_stream(spark, path, schema).select(
+        "o_stopPointId", hour.alias("hour_start"), "cardNum", "o_boarding_id",
+        is_terminal_code(F.col("o_busCode")).alias("terminal"))
+    return write_changelog(taps, out, checkpoint, transform=DataFrame.distinct)
+
+
+def taps_per_stop_hour(log: DataFrame) -> DataFrame:
+    """Taps, distinct cards and terminal taps per stop and hour, whichever batches they came in."""
+    taps = log.groupBy("o_stopPointId", "hour_start", "cardNum", "o_boarding_id").agg(F.max("terminal").alias("terminal"))
+    cards = taps.groupBy("o_stopPointId", "hour_start", "cardNum").agg(
+        F.count(F.lit(1)).alias("taps"), F.count_if("terminal").alias("at_terminals"))
+    return cards.groupBy("o_stopPointId", "hour_start").agg(
+        F.sum("taps").alias("n_taps"), F.count("cardNum").alias("n_cards"), F.sum("at_terminals").alias("n_terminal"))
 
 
 def start_plan_legs(spark: SparkSession, path: str, schema: StructType, out: str,
                     checkpoint: str) -> StreamingQuery:
-    """Keep the chosen answer per request and write its legs; a re-sent request replaces them.
+    """Append the best answer of each request in a batch with its legs (none for failed answers).
 
-    Each batch writes, per changed request, one row holding its legs array
-    (empty for failed answers), so the latest batch per request is its
-    current set of legs.
+    No answer is held in state; :func:`plan_legs` lets a re-sent request replace its earlier legs.
     """
-    responses = read_stream(spark, path, schema)
-    best = responses.groupBy("request_id").agg(F.max(F.struct("requested_at", "body")).alias("r"))
-
     def to_legs(batch: DataFrame) -> DataFrame:
-        chosen = batch.select("request_id", "r.requested_at", "r.body")
+        best = batch.groupBy("request_id").agg(F.max(F.struct("requested_at", "body")).alias("r"))
+        chosen = best.select("request_id", "r.requested_at", "r.body")
         legs = planner.flatten_legs(planner.parse_bodies(chosen))
         packed = legs.groupBy(F.col("user_trip_id").alias("request_id")).agg(
             F.collect_list(F.struct(*planner.LEG_COLUMNS)).alias("legs"))
-        return chosen.select("request_id").join(packed, "request_id", "left").select(
-            "request_id", F.coalesce("legs", F.array().cast(packed.schema["legs"].dataType))
-            .alias("legs"))
+        return chosen.join(packed, "request_id", "left").select(
+            "request_id", "requested_at", "body",
+            F.coalesce("legs", F.array().cast(packed.schema["legs"].dataType)).alias("legs"))
+
+    return write_changelog(read_stream(spark, path, schema), out, checkpoint, transform=to_legs)
+
 
-    return write_changelog(best, out, checkpoint, transform=to_legs)
+def plan_legs(log: DataFrame) -> DataFrame:
+    """The legs of every request's latest answer (of equally late ones, the larger body)."""
+    latest = log.groupBy("request_id").agg(F.max_by("legs", F.struct("requested_at", "body")).alias("legs"))
+    return latest.select(F.inline("legs"))

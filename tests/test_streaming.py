@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -71,22 +72,31 @@ def test_ping_ingest_restart_writes_nothing_twice(spark, odd):
 
 
 def test_plan_legs_restart_keeps_one_version_per_request(spark, odd):
-    from busweave.streaming.changelog import current_rows
     run = tempfile.mkdtemp(prefix="busweave-legs-")
     path = f"{odd}/plan_responses.parquet"
     schema = spark.read.parquet(path).schema
     for _ in range(2):
         sf.start_plan_legs(spark, path, schema, f"{run}/log", f"{run}/ck").awaitTermination()
-    legs = current_rows(spark, f"{run}/log", ["request_id"]).select(F.inline("legs"))
+    legs = sf.plan_legs(spark.read.parquet(f"{run}/log"))
     assert_same_rows(legs.collect(), feeds.ingest_plan_responses(spark, odd).collect(), "legs")
 
 
-def test_windowed_streams_with_a_generous_watermark_match(spark, odd):
-    from busweave.streaming.changelog import current_rows
-    run = tempfile.mkdtemp(prefix="busweave-wm-")
-    sf.start_route_activity(streams._ping_stream(spark, odd), f"{run}/log", f"{run}/ck",
-                            late_delay="3650 days").awaitTermination()
-    cur = current_rows(spark, f"{run}/log", ["city", "line_code", "window_start", "bus_code"])
-    got = cur.groupBy("city", "line_code", "window_start").agg(
-        F.sum("n").cast("long").alias("n_pings"), F.count(F.lit(1)).alias("n_buses"))
-    assert_same_rows(got.collect(), streams.stream_route_activity(spark, odd).collect(), "wm")
+def test_rows_that_arrive_days_late_count_in_their_own_window(spark):
+    run = tempfile.mkdtemp(prefix="busweave-late-")
+    columns = ("city string, line_code string, bus_code string, timestamp timestamp_ntz, "
+               "latitude double, longitude double")
+    ping = ("cg", "022", "B1", dt.datetime(2019, 4, 1, 8, 3), -7.2, -35.9)
+    deliveries = [
+        [ping],
+        [("cg", "022", "B1", dt.datetime(2019, 4, 9, 8, 0), -7.2, -35.9)],
+        [ping, ("cg", "022", "B2", dt.datetime(2019, 4, 1, 8, 9, 59), -7.2, -35.9)],  # eight days late, one repeated
+    ]
+    for rows in deliveries:
+        df = spark.createDataFrame(rows, columns)
+        df.coalesce(1).write.mode("append").parquet(f"{run}/in")
+        stream = sf.read_stream(spark, f"{run}/in", df.schema)
+        sf.start_route_activity(stream, f"{run}/log", f"{run}/ck").awaitTermination()
+    log = spark.read.parquet(f"{run}/log")
+    assert log.select("batch_id").distinct().count() == 3
+    assert sorted(map(tuple, sf.route_activity(log).collect())) == [
+        ("cg", "022", dt.datetime(2019, 4, 1, 8, 0), 2, 2), ("cg", "022", dt.datetime(2019, 4, 9, 8, 0), 1, 1)]
