@@ -83,19 +83,21 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None,
     return signature
 
 
-def words_of(text: Column) -> Column:
-    """The lower-cased words of a text, cut at white space."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != "")
+def word_text(text: Column) -> Column:
+    """The lower-cased words of a text, cut at white space and joined by single spaces; null counts as empty."""
+    return F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s+", " "))
 
 
-def text_key(words: Column) -> Column:
-    """A 128-bit name for a sequence of words."""
-    return F.unhex(F.md5(F.concat_ws(" ", words)))
+def text_key(text: Column) -> Column:
+    """A 128-bit name for a text's sequence of words."""
+    return F.unhex(F.md5(word_text(text)))
 
 
 def hashed_words(rows: DataFrame) -> DataFrame:
     """``node`` and ``words`` (a hash of each word) of rows with ``node`` and ``body``."""
-    return rows.select("node", F.transform(words_of(F.col("body")), lambda w: F.xxhash64(w)).alias("words"))
+    text = word_text(F.col("body"))
+    words = F.when(text != "", F.split(text, " ")).otherwise(F.array().cast("array<string>"))
+    return rows.select("node", F.transform(words, lambda w: F.xxhash64(w)).alias("words"))
 
 
 def _as_lists(column: pa.Array) -> Iterator[np.ndarray]:
@@ -224,7 +226,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     A null id is smaller than any other.  An empty table gives an empty result.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("body"),
-                       text_key(words_of(F.col(text_col))).alias("node"))
+                       text_key(F.col(text_col)).alias("node"))
     members = staged(rows.select("doc_id", "node"), "members")
 
     buckets = staged(band_buckets(hashed_words(rows), shingle_words=shingle_words).distinct(), "buckets")
@@ -247,5 +249,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The documents that stay, one of each class, with their own columns; a row delivered twice stays once."""
     kept = near_duplicate_classes(docs, id_col, text_col).where("kept").select(
         F.struct("doc_id", "text_key").alias("__row"))
-    row = F.struct(F.col(id_col).alias("doc_id"), text_key(words_of(F.col(text_col))).alias("text_key"))
+    row = F.struct(F.col(id_col).alias("doc_id"), text_key(F.col(text_col)).alias("text_key"))
     return docs.withColumn("__row", row).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
