@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from busweave.functions.geo import geodesic_m, haversine_m
 from busweave.functions.times import add_seconds
+from busweave.session import run_folder
 from busweave.sources import gps, network, passages, planner, ticketing
 from busweave.sources.tables import read_table
 
@@ -89,13 +90,19 @@ def clean_stop_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_stop_events_by_day(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
-    """Stop passages (untimed rows kept) and, given ``out_dir``, one CSV folder per day."""
+    """Write stop passages (untimed rows kept) as one CSV folder per day, by default in a new run folder; return them."""
     rows = passages.all_passages(read_table(spark, tables_dir, "passages"))
-    if out_dir:
-        passages.write_passages_by_day(rows, out_dir)
+    passages.write_passages_by_day(rows, out_dir or run_folder(spark, "stop_events"))
     return rows
 
 
+def reload_exported_stop_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export the stop passages and read the timed ones back from the day folders."""
+    out_dir = run_folder(spark, "stop_events")
+    export_stop_events_by_day(spark, tables_dir, out_dir)
+    return passages.read_passages_by_day(spark, out_dir)
+
+
 def vehicle_boardings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """On-board taps (terminal turnstiles dropped), tap columns only."""
     return ticketing.vehicle_boardings(read_table(spark, tables_dir, "boardings"))

@@ -7,7 +7,7 @@ codes and removes repeated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from busweave.functions.codes import normalize_route
@@ -50,16 +50,21 @@ def all_passages(raw: DataFrame) -> DataFrame:
     return typed_passages(raw).distinct()
 
 
+# Text survives exactly: every value is quoted, quotes are doubled, outer spaces stay, and "-" stands for null alone.
+_CSV = {"header": True, "nullValue": "-", "quote": '"', "escape": '"',
+        "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_passages_by_day(passages: DataFrame, path: str) -> None:
     """One header CSV folder per service day; nulls as ``-``, times ``dd-MM-yyyy HH:mm:ss``.
 
     Rows are hashed by day and bus, so each bus's rows land in one file,
-    where they are sorted untimed first, then by time.  Days are written
-    with dynamic partition overwrite: rewriting a day replaces only it.
+    where they are sorted untimed first, then by time; rows without a bus
+    are spread by their stop.  Days are written with dynamic partition
+    overwrite: rewriting a day replaces only it.
     """
-    spark = passages.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    out = (passages.repartition("service_date", "busCode")
+    no_bus = F.when(F.col("busCode").isNull(), F.xxhash64("shapeId", "shapeSequence", "stopPointId"))
+    out = (passages.repartition("service_date", "busCode", no_bus)
            .sortWithinPartitions("service_date", "busCode",
                                  F.col("gps_datetime").asc_nulls_first(), "tripNum",
                                  "shapeSequence")
@@ -67,5 +72,14 @@ def write_passages_by_day(passages: DataFrame, path: str) -> None:
                    "gpsPointId", "stopPointId",
                    F.date_format("gps_datetime", "dd-MM-yyyy HH:mm:ss").alias("gps_datetime"),
                    "problem"))
-    (out.write.mode("overwrite").partitionBy("service_date")
-     .option("header", True).option("nullValue", "-").csv(path))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("service_date")
+     .options(**_CSV, quoteAll=True, emptyValue="").csv(path))
+
+
+def read_passages_by_day(spark: SparkSession, path: str) -> DataFrame:
+    """Timed passages from the day folders that :func:`write_passages_by_day` writes."""
+    schema = ("route string, tripNum int, shapeId string, shapeSequence long, busCode string, gpsPointId long, "
+              "stopPointId long, gps_datetime string, problem string, service_date date")
+    rows = spark.read.schema(schema).options(**_CSV, multiLine=True).csv(path)
+    timed = rows.withColumn("gps_datetime", parse_dmy_seconds(F.col("gps_datetime")))
+    return timed.filter("gps_datetime IS NOT NULL").select(*PASSAGE_COLUMNS)
