@@ -211,8 +211,9 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor_bytes: int =
     # Different surroundings of one anchor are compared symbol by symbol, one copy of each.
     wanted = contexts.where("contexts > 1").select("anchor", "contexts", "one.*").groupBy("text_key").agg(
         F.collect_list(F.struct("anchor", "contexts", "position", "left", "right")).alias("wanted"))
-    first = texts.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
-    copies = texts.join(wanted.join(first, "text_key"), ["text_key", "doc_id"])
+    first = texts.groupBy("text_key").agg(F.min("doc_id").alias("first_id"))
+    copies = texts.join(wanted.join(first, "text_key").withColumnRenamed("text_key", "wanted_key"),
+                        (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
