@@ -109,7 +109,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = _table(spark, tables_dir, "pages")
     article = F.regexp_extract("html", r"(?s)<(article|main)\b.*</\1>", 0)
     copies = pages.select("page_id", article.alias("body"), url_filter.canonical_url(F.col("url")).alias("address"))
-    copies = copies.where("body != ''").withColumn("body", F.md5("body"))
+    copies = copies.where("body != '' AND address IS NOT NULL").withColumn("body", F.md5("body"))
     originals = copies.groupBy("body").agg(F.min_by("address", "page_id").alias("original"), F.count("*").alias("n"))
     mirrors = copies.join(originals.where("n > 1"), "body").where("address != original").select("address").distinct()
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
