@@ -159,8 +159,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
 
     The router is fitted on at most about ``sample_rows`` vectors; every usable row is
     indexed in its likeliest partition.  A query visits its likeliest partitions, as many
-    as held-out sample rows need to find ``recall`` of their neighbours, and is compared
-    exactly with all rows there.  Clustered vectors need few; vectors without any
+    as held-out sample rows need to find ``recall`` of their neighbours and at least until
+    they hold ``k`` other rows, and is compared exactly with all rows there.  Clustered vectors need few; vectors without any
     structure need most.  A partition that holds many rows or queries, as when one vector is very frequent, is
     dealt out over blocks of bounded size whose best rows are merged.
 
@@ -184,14 +184,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     router = Router.fit(fitted if len(fitted) else np.zeros((1, size)), parts)
     probes = router.probes_for(aside, fitted, recall, k)
 
-    @F.pandas_udf("array<int>")
-    def route(column: pd.Series) -> pd.Series:
-        return pd.Series(list(router.ranked(np.stack(column), probes).astype("int32")))
+    @F.pandas_udf("int")
+    def likeliest(column: pd.Series) -> pd.Series:
+        return pd.Series(router.ranked(np.stack(column), 1)[:, 0].astype("int32"))
+
+    routed = staged(rows.withColumn("part", likeliest("vector")), "routed_vectors")
+    indexed = routed.select("vec_id", "vector", "part")
+    held = np.zeros(parts, dtype="int64")
+    for part, ids in routed.groupBy("vec_id").agg(F.min("part").alias("part")).groupBy("part").count().collect():
+        held[part] = ids
 
-    routed = staged(rows.withColumn("parts", route("vector")), "routed_vectors")
-    indexed = routed.select("vec_id", "vector", F.col("parts")[0].alias("part"))
-    asked = routed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
-                                            F.explode("parts").alias("part"))
+    @F.pandas_udf("array<int>")
+    def visited(column: pd.Series) -> pd.Series:
+        ranked = router.ranked(np.stack(column), parts).astype("int32")
+        enough = (np.cumsum(held[ranked], axis=1) <= k).sum(axis=1) + 1
+        return pd.Series([row[:max(probes, n)] for row, n in zip(ranked, enough)])
+
+    asked = staged(routed.where("is_query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"),
+                                                   visited("vector").alias("parts")), "routed_queries")
+    asked = asked.select("query_id", "query", F.explode("parts").alias("part"))
     blocks = indexed.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("row_blocks")).join(
         asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks")), "part")
 
