@@ -235,14 +235,16 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor_bytes: int =
 
 
 def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", length: int = LENGTH,
-                             anchor_bytes: int = ANCHOR_BYTES, largest_group: int = LARGEST_GROUP) -> DataFrame:
+                             anchor_bytes: int = ANCHOR_BYTES, largest_group: int = LARGEST_GROUP,
+                             whole_characters: bool = False) -> DataFrame:
     """Every row with its repeated passages gone: adds ``kept`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts anywhere
     else, in the same text or another one; all strings are judged on the input.
     Texts are UTF-8 bytes and null counts as empty.  Matches never cross texts.
     Texts shorter than ``length`` stay whole; texts that occur twice and are long
-    enough vanish whole.  An empty table gives an empty result; columns with the
+    enough vanish whole.  With ``whole_characters`` a character that a cut would split
+    goes as well, so what is kept stays valid UTF-8.  An empty table gives an empty result; columns with the
     added names are replaced.
     """
     docs = docs.drop("kept", "n_bytes", "n_removed", "n_spans", "text_key", "ranges")
@@ -258,6 +260,10 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
                 data = (text or "").encode("utf-8")
                 parts, last, spans = [], 0, 0
                 for begin, end in sorted((r["begin"], r["end"]) for r in found or ()):
+                    while whole_characters and begin > 0 and data[begin] & 0xC0 == 0x80:
+                        begin -= 1
+                    while whole_characters and end < len(data) and data[end] & 0xC0 == 0x80:
+                        end += 1
                     if begin > last or not spans:
                         parts.append(data[last:begin])
                         spans += 1
@@ -278,6 +284,6 @@ def cut_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: str =
 
     A character that a cut splits goes as well.
     """
-    cleaned = remove_repeated_passages(docs, text_col, id_col)
-    rest = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
+    cleaned = remove_repeated_passages(docs, text_col, id_col, whole_characters=True)
+    rest = F.col("kept").cast("string")
     return cleaned.withColumn(text_col, F.when(F.col("n_removed") > 0, rest).otherwise(F.col(text_col))).select(docs.columns)
