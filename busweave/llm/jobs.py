@@ -17,9 +17,11 @@ from busweave.llm import (
     packing,
     quality,
     suffix_dedup,
+    token_files,
     url_filter,
 )
 from busweave.llm.labelled import held_out
+from busweave.session import run_folder
 
 # Reference SQL (DuckDB) for the exact de-duplication report.
 EXACT_DUPLICATES_SQL = r"""
@@ -120,3 +122,10 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     extracted = html_text.extract_main_text(_table(spark, tables_dir, "pages"))
     return extracted.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the token files of all documents hold, read back from the files."""
+    index = token_files.write_token_files(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"),
+                                          run_folder(spark, "token_files"))
+    return token_files.read_token_files(index).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -31,7 +31,7 @@ def _byte_signs() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
-class _WordIds(dict):
+class WordIds(dict):
     """Token ids (little-endian 32-bit) by white-space-delimited word.
 
     The vocabulary's split pattern drops white space and no match spans it, so a
@@ -90,7 +90,7 @@ def tokenise_documents(docs: DataFrame, tokenizer_path: str, end_id: int,
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = kept_in_worker(("word ids", tokenizer_json), lambda: _WordIds(tokenizer_json))
+        words = kept_in_worker(("word ids", tokenizer_json), lambda: WordIds(tokenizer_json))
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [words.document(t or "") + end for t in batch["body"].to_pylist()]
