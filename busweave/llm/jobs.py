@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from busweave.llm import (
     byte_bpe,
+    collocations,
     exact_dedup,
     html_text,
     language,
@@ -129,3 +130,8 @@ def token_file_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = token_files.write_token_files(_table(spark, tables_dir, "documents"), _vocabulary("word_bpe_49k.json"),
                                           run_folder(spark, "token_files"))
     return token_files.read_token_files(index).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language."""
+    return collocations.mine_collocations(_table(spark, tables_dir, "documents"))

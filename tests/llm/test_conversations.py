@@ -86,8 +86,7 @@ def test_repaired_messages_and_digest(spark):
             (2, None, None, " "), (None, 0, "user", "No id."), (None, 1, "assistant", "None.")]
     repaired = repair_conversations(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
     found = {r.conv_id: r for r in report_repairs(repaired).collect()}
-    assert (found[1].audit, found[1].cost) == ("IKDK", 0) or found[1].cost == plain_repair([r[2:] for r in rows[:4]])[0]
-    assert found[1].audit == plain_repair([r[2:] for r in rows[:4]])[1]
+    assert (found[1].cost, found[1].audit) == (6, "KIKDK")
     assert (found[2].audit, found[2].cost, found[2].gaps) == ("D", 3, 0)
     assert found[2].repaired_sha256 == hashlib.sha256(b"").hexdigest()
     assert found[None].repaired_sha256 == hashlib.sha256(b"user:No id.\nassistant:None.").hexdigest()
