@@ -37,6 +37,7 @@ class WordIds(dict):
     The vocabulary's split pattern drops white space and no match spans it, so a
     text's ids are its words' ids in a row.  A word is normalised and split as the
     vocabulary file says; its pieces, far fewer than the words, are encoded once.
+    A purely alphabetic word is its own piece and kept once.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -54,20 +55,28 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if word.isascii():
             text = word.lower()
-            ids = self.piece(text) if text.isalpha() else b"".join(map(self.piece, self.pieces_of(text)))
+            if text.isalpha():
+                ids = self.encoded(text) if text == word else self[text]
+            else:
+                ids = b"".join(map(self.piece, self.pieces_of(text)))
         else:
             ids = b"".join(map(self.piece, self.pieces_of(self.normalise(word))))
         self[word] = ids
         return ids
 
     def piece(self, text: str) -> bytes:
+        if text.isascii() and text.isalpha():
+            return self[text]
         known = self.pieces.get(text)
         if known is None:
             signs = text if text.isascii() and text.isprintable() else text.encode("utf-8").decode("latin-1").translate(self.signs)
-            ids = [token.id for token in self.encode(signs)]
-            known = self.pieces[text] = struct.pack(f"<{len(ids)}I", *ids)
+            known = self.pieces[text] = self.encoded(signs)
         return known
 
+    def encoded(self, signs: str) -> bytes:
+        ids = [token.id for token in self.encode(signs)]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def document(self, text: str) -> bytes:
         if SEPARATOR_CONTROLS.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()

@@ -53,7 +53,7 @@ def encode_block(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     escaped = values[wide]
     payloads = values.copy()
     payloads[wide] = np.arange(len(escaped), dtype="<u8")
-    selector = np.where(wide[:n], ESCAPE, 13)
+    selector = np.where(wide[:n], ESCAPE, 13).astype("u1")
     largest = int(values.max())
     for s in [12, 11, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1, 0, 14]:
         if largest >> int(BITS[s]) == 0:
@@ -64,11 +64,11 @@ def encode_block(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         fits = too_wide[COUNTS[s]:COUNTS[s] + n] == too_wide[:n]
         if not fits.any():
             break  # the selectors that follow ask for more
-        selector[fits] = s
-    following, starts, at = (np.arange(n) + COUNTS[selector]).tolist(), [], 0
+        np.putmask(selector, fits, s)
+    step, starts, at = COUNTS.astype("u1")[selector].tobytes(), [], 0
     while at < n:
         starts.append(at)
-        at = following[at]
+        at += step[at]
     starts = np.array(starts, dtype="int64")
     chosen = selector[starts]
     words = chosen.astype("<u8") << np.uint64(60)
