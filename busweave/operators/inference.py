@@ -270,20 +270,23 @@ def match_boardings(first_legs: DataFrame, taps: DataFrame) -> DataFrame:
 
 
 def pin_first_legs(matches: DataFrame, passages: DataFrame,
-                   candidates: DataFrame) -> DataFrame:
+                   candidates: DataFrame, same_trip: bool = True) -> DataFrame:
     """Replace each matched itinerary's first bus leg by the tapped bus.
 
-    The pinned leg runs from the tap to the earliest later passage of that
+    The pinned leg runs from the tap to that day's earliest later passage of the same
     route, bus and trip at the leg's destination stop; without one the whole
-    itinerary is dropped.  The itinerary's other legs keep their candidate
+    itinerary is dropped.  Trip numbers start anew each day.  With ``same_trip`` off they
+    are not compared, for taps and passages that number trips differently.  The itinerary's other legs keep their candidate
     rows.  Returns rows in the shape of ``leg_candidates``.
     """
-    p = passages.select(F.col("route").alias("__route"), F.col("busCode").alias("__bus"),
+    p = passages.select(F.col("service_date").alias("__day"), F.col("route").alias("__route"), F.col("busCode").alias("__bus"),
                         F.col("tripNum").alias("__trip"), F.col("stopPointId").alias("__stop"),
                         F.col("gps_datetime").alias("__t"))
-    cond = [matches.otp_route == p["__route"], matches.o_busCode == p["__bus"],
-            matches.o_tripNum == p["__trip"], matches.otp_to_stop_id == p["__stop"],
+    cond = [F.to_date(matches.o_boarding_datetime) == p["__day"], matches.otp_route == p["__route"],
+            matches.o_busCode == p["__bus"], matches.otp_to_stop_id == p["__stop"],
             p["__t"] > matches.o_boarding_datetime]
+    if same_trip:
+        cond.append(matches.o_tripNum == p["__trip"])
     carried = [c for c in matches.columns if c not in LEG_KEY]
     ends = (matches.join(p, cond, "inner").groupBy(*LEG_KEY)
             .agg(F.min("__t").alias("bt_end_time"),

@@ -165,16 +165,17 @@ def _anchor_lists(anchors: DataFrame) -> DataFrame:
 
 
 def loop_trips(anchors: DataFrame) -> DataFrame:
-    """Trips between successive start anchors of candidates with start anchors only.
+    """Trips between successive anchors of candidates whose anchors all lie on one side.
 
     With anchors v1 < ... < vn the trips are (v1, v2), (v2 + 1, v3), ...
     """
-    lists = _anchor_lists(anchors).filter((F.size("ends") == 0) & (F.size("starts") >= 2))
+    lists = _anchor_lists(anchors).filter((F.size("starts") == 0) | (F.size("ends") == 0))
+    lists = lists.withColumn("cuts", F.concat("starts", "ends")).filter(F.size("cuts") >= 2)
     trips = lists.select(*CANDIDATE, F.expr("""
-        transform(sequence(1, size(starts) - 1), k -> named_struct(
+        transform(sequence(1, size(cuts) - 1), k -> named_struct(
             'trip_seq', k,
-            'first_idx', starts[k - 1] + case when k > 1 then 1 else 0 end,
-            'last_idx', starts[k],
+            'first_idx', cuts[k - 1] + case when k > 1 then 1 else 0 end,
+            'last_idx', cuts[k],
             'status', 'NO_PROBLEM'))""").alias("t"))
     return trips.select(*CANDIDATE, F.inline("t"))
 

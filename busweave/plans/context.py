@@ -2,7 +2,7 @@
 
 Each property is a lazy DataFrame built once per context, so a job that
 needs, say, feasible legs twice reuses one plan (and Spark reuses its
-exchanges).  Nothing here triggers an action.
+exchanges).  Tables that several stages reuse are checkpointed when first asked for.
 """
 
 from __future__ import annotations
@@ -26,14 +26,17 @@ class TransitData:
     """Inputs of one data folder and the tables derived from them."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, tolerance_minutes: float | None = 90,
-                 cut_lineage: bool = True, observed: DataFrame | None = None):
+                 cut_lineage: bool = True, observed: DataFrame | None = None,
+                 tables: dict[str, str] | None = None):
         """``observed`` replaces the stored passages, e.g. with
-        ``operators.matching.stop_events_as_passages(match_gps_to_stops(...))``."""
+        ``operators.matching.stop_events_as_passages(match_gps_to_stops(...))``.
+        ``tables`` names other tables to read in place of the usual ones."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.tolerance_minutes = tolerance_minutes
         self.cut_lineage = cut_lineage
         self.observed = observed
+        self.tables = tables or {}
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Checkpoint a table that several later stages reuse.
@@ -48,7 +51,7 @@ class TransitData:
         return df.checkpoint(eager=True)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        return read_table(self.spark, self.tables_dir, self.tables.get(name, name))
 
     # ------------------------------------------------------------ inputs
     @cached_property

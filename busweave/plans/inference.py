@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from busweave.functions.codes import is_terminal_code, normalize_route
 from busweave.operators import inference as inf
-from busweave.plans.context import TransitData
+from busweave.operators.matching import stop_events_as_passages
+from busweave.plans.context import PLANNER_CITY, TransitData
 from busweave.plans.feeds import CLEAN_STOP_PASSAGES_SQL, LOCALIZE_PLANNED_LEGS_SQL
+from busweave.plans.matching import MatchingRun
 from busweave.sources import network
 
 
@@ -242,26 +244,51 @@ def infer_rider_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     by feasibility, complete itineraries are validated against the rider's
     next tap, and the shortest valid itinerary per tap is the inferred trip.
     """
-    d = TransitData(spark, tables_dir)
+    _, summary, metrics = _tapped_itineraries(TransitData(spark, tables_dir))
+    chosen_trips = inf.select_inferred_trips(inf.valid_itineraries(metrics))
+    full = metrics.join(summary.select("trip_id", "otp_itinerary_id", "date", "num_transfers",
+                                       "from_stop_id", "to_stop_id"),
+                        ["trip_id", "otp_itinerary_id"])
+    return chosen_trips.select("card_num", "trip_id", "otp_itinerary_id").join(
+        full.drop("card_num"), ["trip_id", "otp_itinerary_id"])
+
+
+def infer_rider_trips_on_matched_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rider trips inferred from the matcher's own stop events instead of stored passages.
+
+    Ticketing and matcher number a bus's trips differently, so the tapped bus is followed to its next
+    passage of the leg's last stop that day, whatever the trip.
+    """
+    events = MatchingRun(spark, tables_dir, cities=[PLANNER_CITY]).stop_events
+    observed = stop_events_as_passages(events).withColumn("route", normalize_route("route"))
+    d = TransitData(spark, tables_dir, observed=observed,
+                    tables={"boardings": "gps_boardings", "plan_responses": "gps_plan_responses"})
+    feasible, _, metrics = _tapped_itineraries(d, same_trip=False)
+    trips = inf.select_inferred_trips(inf.valid_itineraries(metrics))
+    last_ride = feasible.where("otp_mode = 'BUS'").groupBy(
+        F.col("otp_user_trip_id").alias("trip_id"), "otp_itinerary_id").agg(
+        F.max_by("bt_end_time", "otp_leg_id").alias("alighting_time"))
+    taps = d.taps.select(F.col("o_boarding_id").alias("trip_id"), F.col("o_busCode").alias("bus_code"),
+                         F.col("o_boarding_datetime").cast("timestamp_ntz").alias("boarding_time"))
+    return trips.join(last_ride, ["trip_id", "otp_itinerary_id"]).join(taps, "trip_id").select(
+        "card_num", "trip_id", "otp_itinerary_id", "bus_code", "boarding_time", "alighting_time", "obs_duration_mins")
+
+
+def _tapped_itineraries(d: TransitData, same_trip: bool = True) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Feasible legs, summaries and validation metrics of itineraries that start on the tapped bus."""
     planned, _ = inf.restrict_to_boardings(d.planned, d.vehicle_taps)
     planned = d.cut(planned)
     bus, walk = planned.filter(F.col("otp_mode") == "BUS"), planned.filter(F.col("otp_mode") == "WALK")
     deps = inf.departures(bus, d.passages, d.tolerance_minutes)
     cands = inf.leg_candidates(inf.arrivals(deps, d.passages), walk)
     matches = inf.match_boardings(inf.first_bus_legs(planned), d.vehicle_taps)
-    pinned = d.cut(inf.pin_first_legs(matches, d.passages, cands))
+    pinned = d.cut(inf.pin_first_legs(matches, d.passages, cands, same_trip))
     pinned = inf.complete_itineraries(pinned, planned)
     chosen = inf.choose_feasible_legs(pinned)
-    feasible = inf.feasible_legs(chosen, planned)
+    feasible = d.cut(inf.feasible_legs(chosen, planned))
     legs = d.with_riders(d.with_stop_locations(feasible))
     summary = d.cut(inf.summarize_itineraries(legs))
-    metrics = d.cut(inf.validation_metrics(summary, d.taps))
-    chosen_trips = inf.select_inferred_trips(inf.valid_itineraries(metrics))
-    full = metrics.join(summary.select("trip_id", "otp_itinerary_id", "date", "num_transfers",
-                                       "from_stop_id", "to_stop_id"),
-                        ["trip_id", "otp_itinerary_id"])
-    return chosen_trips.select("card_num", "trip_id", "otp_itinerary_id").join(
-        full.drop("card_num"), ["trip_id", "otp_itinerary_id"])
+    return feasible, summary, d.cut(inf.validation_metrics(summary, d.taps))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -25,10 +25,13 @@ class MatchingRun:
     every upstream stage it reuses.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, cut_lineage: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str, cut_lineage: bool = True,
+                 cities: list[str] | None = None):
+        """``cities`` restricts the run to these cities' feeds."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.cut_lineage = cut_lineage
+        self.cities = cities
 
     def _cut(self, df: DataFrame) -> DataFrame:
         if not self.cut_lineage:
@@ -39,7 +42,8 @@ class MatchingRun:
 
     @cached_property
     def pings(self) -> DataFrame:
-        return normalize_gps_feeds(self.spark, self.tables_dir)
+        pings = normalize_gps_feeds(self.spark, self.tables_dir)
+        return pings if self.cities is None else pings.filter(F.col("city").isin(self.cities))
 
     @cached_property
     def shape_points(self) -> DataFrame:
@@ -316,7 +320,7 @@ WHERE rn = 1
 LOOP_TRIPS_SQL = f"""
 WITH a AS ({VISIT_ANCHORS_SQL}),
 loops AS (SELECT city, service_date, bus_code, shape_id FROM a GROUP BY ALL
-          HAVING count(*) FILTER (WHERE side = 'end') = 0 AND count(*) >= 2),
+          HAVING count(DISTINCT side) = 1 AND count(*) >= 2),
 k AS (
   SELECT a.*, row_number() OVER w AS k, lead(idx) OVER w AS next_idx
   FROM a JOIN loops USING (city, service_date, bus_code, shape_id)
