@@ -16,7 +16,10 @@ from busweave.llm.batches import extended, kept_in_worker, with_columns
 # The split pattern that belongs to the published rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 6
-CACHED_PIECES = 800_000
+# Entries take about 150 bytes, so the four caches of a worker stay under 150 MB together.
+CACHED_PIECES = 400_000
+CACHED_SEAMS = 150_000
+DOUBLE_SPACE = regex.compile(r"\s\s")
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -43,7 +46,7 @@ class TreeBPE:
         """The encoding of a short string; the same few syllables come again and again."""
         known = self.leaves.get(data)
         if known is None:
-            if len(self.leaves) >= CACHED_PIECES:
+            if len(self.leaves) >= CACHED_SEAMS:
                 self.leaves.clear()
             known = self.leaves[data] = self.merge(data)
         return known
@@ -67,7 +70,7 @@ class TreeBPE:
         """Whether two neighbouring tokens re-encode to themselves."""
         known = self.stable.get((left, right))
         if known is None:
-            if len(self.stable) >= CACHED_PIECES:
+            if len(self.stable) >= CACHED_SEAMS:
                 self.stable.clear()
             known = self.merge(self.tokens[left] + self.tokens[right]) == [left, right]
             self.stable[left, right] = known
@@ -102,9 +105,9 @@ class TreeBPE:
             return left + right
         return self.join(left, right)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """Bytes of a token sequence: concatenation is the tree's other monoid."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+    def decode(self, ids: bytes) -> bytes:
+        """Bytes of a token sequence (little-endian 32-bit ids): concatenation is the tree's other monoid."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 class _Pieces(dict):
@@ -116,21 +119,22 @@ class _Pieces(dict):
         self.matches: dict[str, bytes] = {}
 
     def __missing__(self, text: str) -> bytes:
-        encoded = self[text] = b"".join([self.match(p) for p in self.find(text)])
+        pieces = self.find(text)
+        # Most parts are one match; these are kept here alone.
+        encoded = self[text] = b"".join(map(self.match, pieces)) if len(pieces) > 1 else self.encoded(text)
         return encoded
 
     def document(self, text: str) -> bytes:
         """Encoded ids of a whole text.
 
-        A space starts a new piece of the split pattern unless more white space
-        follows it, so the text can be cut before single spaces and its parts looked up.
+        Where no two white-space characters meet, every space starts a new match of the
+        split pattern, so the text can be cut before spaces and its parts looked up.
         """
         if len(self) + len(self.matches) > CACHED_PIECES:
             self.clear()
             self.matches.clear()
-        if "  " in text or text.endswith(" "):
-            parts = self.find(text)
-            return b"".join([self.match(p) for p in parts])
+        if DOUBLE_SPACE.search(text):
+            return b"".join(map(self.match, self.find(text)))
         first, *rest = text.split(" ")
         return b"".join([self[first], *[self[" " + p] for p in rest]])
 
@@ -138,32 +142,43 @@ class _Pieces(dict):
         """Encoded ids of one match of the pattern, which must not be split again."""
         known = self.matches.get(piece)
         if known is None:
-            ids = self.bpe.encode(piece.encode("utf-8"))
-            known = self.matches[piece] = struct.pack(f"<{len(ids)}I", *ids)
+            known = self.matches[piece] = self.encoded(piece)
         return known
 
+    def encoded(self, piece: str) -> bytes:
+        ids = self.bpe.encode(piece.encode("utf-8"))
+        return struct.pack(f"<{len(ids)}I", *ids)
 
-def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text",
-                     pattern: str = SPLIT_PATTERN) -> DataFrame:
+
+def _in_worker(content: bytes, pattern: str) -> _Pieces:
+    return kept_in_worker(("pieces", content, pattern), lambda: _Pieces(TreeBPE(parse_ranks(content)), pattern))
+
+
+def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", pattern: str = SPLIT_PATTERN,
+                     decode: bool = False) -> DataFrame:
     """Every row with ``ids`` (binary, little-endian unsigned 32-bit) and ``n_tokens`` added.
 
+    With ``decode`` the ids are also decoded again, in the same pass, to ``decoded`` (binary).
     Null text counts as empty and gives no tokens.  Texts of any length are encoded
     whole: a piece is split in halves until it is short, so the work is close to
     linear in its length.  An empty table gives an empty result; columns named
-    ``ids`` or ``n_tokens`` are replaced.
+    like a new one are replaced.
     """
     with open(ranks_path, "rb") as f:
         content = f.read()
-    docs = docs.drop("ids", "n_tokens")
+    added = "ids binary, n_tokens long" + (", decoded binary" if decode else "")
+    docs = docs.drop("ids", "n_tokens", *(["decoded"] if decode else []))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = kept_in_worker(("pieces", content, pattern), lambda: _Pieces(TreeBPE(parse_ranks(content)), pattern))
+        pieces = _in_worker(content, pattern)
         for batch in batches:
-            ids = [pieces.document(t or "") for t in batch[text_col].to_pylist()]
-            yield with_columns(batch, ids=pa.array(ids, pa.binary()),
-                               n_tokens=pa.array([len(x) // 4 for x in ids], pa.int64()))
+            ids = [pieces.document(t.as_py() or "") for t in batch[text_col]]
+            columns = {"ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
+            if decode:
+                columns["decoded"] = pa.array(map(pieces.bpe.decode, ids), pa.binary())
+            yield with_columns(batch, **columns)
 
-    return docs.mapInArrow(encode, extended(docs, "ids binary, n_tokens long"))
+    return docs.mapInArrow(encode, extended(docs, added))
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -173,9 +188,9 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = TreeBPE(parse_ranks(content))
+        bpe = _in_worker(content, SPLIT_PATTERN).bpe
         for batch in batches:
-            decoded = [bpe.decode(np.frombuffer(x or b"", dtype="<u4")) for x in batch["ids"].to_pylist()]
+            decoded = [bpe.decode(x.as_py() or b"") for x in batch["ids"]]
             yield with_columns(batch, decoded=pa.array(decoded, pa.binary()))
 
     return encoded.mapInArrow(decode, extended(encoded, "decoded binary"))

@@ -21,7 +21,7 @@ from busweave.llm import (
     token_files,
     url_filter,
 )
-from busweave.llm.labelled import held_out
+from busweave.llm.labelled import held_out, sample_per_label
 from busweave.session import run_folder
 
 # Reference SQL (DuckDB) for the exact de-duplication report.
@@ -57,10 +57,9 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's byte-level token ids and of the bytes they decode to."""
-    ranks = _vocabulary("byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_documents(_table(spark, tables_dir, "documents").select("doc_id", "text"), ranks)
-    decoded = byte_bpe.decode_documents(encoded.drop("text"), ranks)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = byte_bpe.encode_documents(docs, _vocabulary("byte_bpe_50k.tiktoken"), decode=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
@@ -79,7 +78,9 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quality score of every document, learned from two thirds of the labels."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = _table(spark, tables_dir, "labels").select("doc_id", "quality").where(~held_out(F.col("doc_id")))
-    model = quality.learn_quality(docs.join(labels.dropDuplicates(["doc_id"]), "doc_id"))
+    # Only the ids that are learned from meet the texts: a bounded number, so they travel to the documents.
+    chosen = sample_per_label(labels.dropDuplicates(["doc_id"]), "quality", "doc_id", quality.LABELLED_ROWS)
+    model = quality.learn_quality(docs.join(F.broadcast(chosen), "doc_id"))
     return quality.score_quality(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                                                      "score", "predicted")
 
