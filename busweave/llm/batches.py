@@ -5,7 +5,7 @@ from __future__ import annotations
 import gc
 import sys
 import types
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +23,14 @@ def with_columns(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, *columns.values()], [*batch.schema.names, *columns])
 
 
+def in_slices(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``most_bytes``, so that what a function derives from a batch stays small."""
+    for batch in batches:
+        rows = max(1, len(batch) * most_bytes // max(batch.nbytes, 1))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
     """An object made once in each Python worker process and kept for the tasks that follow there.
 

@@ -69,9 +69,10 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much of every document repeats in passages of 400 bytes, and a digest of what is left."""
+    """How much of every document repeats in passages of 400 bytes, and what is left, with its digest."""
     cleaned = suffix_dedup.remove_repeated_passages(_table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                          F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

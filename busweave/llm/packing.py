@@ -19,7 +19,8 @@ from pyspark.sql.window import Window
 from busweave.llm.batches import kept_in_worker
 from busweave.llm.staging import staged
 
-CACHED_WORDS = 1_200_000
+# About 70 MB in each worker; half as many would cost half as much time again.
+CACHED_WORDS = 600_000
 # Python's str.split() also cuts at these four control characters, which are no white space in Unicode.
 SEPARATOR_CONTROLS = re.compile("[\x1c-\x1f]")
 

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from busweave.llm.batches import extended, with_columns
+from busweave.llm.batches import extended, in_slices, with_columns
 from busweave.llm.near_dedup import mixed
 from busweave.llm.staging import staged
 
@@ -94,19 +94,18 @@ def repeated_starts(groups: np.ndarray, strings: list[bytes], left: np.ndarray,
     neighbours is one more than the least common prefix between them in the old order.
     """
     spread, n = length - anchor_bytes, len(strings)
-    text = np.full((spread + length, n), 256, dtype="int64")
+    text = np.full((spread + length, n), 256, dtype="uint16")
     for i, (s, before) in enumerate(zip(strings, left)):
         text[spread - before:spread - before + len(s), i] = np.frombuffer(s, dtype="uint8")
-    text += 257 * np.asarray(groups, dtype="int64")
-    beyond = 257 * np.asarray(groups, dtype="int64") + 256
+    group = 257 * np.asarray(groups, dtype="int64")
     result = np.zeros((n, spread + 1), dtype=bool)
     order, common = np.arange(n), np.zeros(n + 1, dtype="int64")
     for column in range(spread + length - 1, -1, -1):
-        symbols = text[column][order]
+        symbols = text[column][order] + group[order]
         moved = np.argsort(symbols, kind="stable")
         least = np.minimum.reduceat(common, moved + 1)
         order, symbols = order[moved], symbols[moved]
-        same = (symbols[1:] == symbols[:-1]) & (symbols[1:] != beyond[order[1:]])
+        same = (symbols[1:] == symbols[:-1]) & (text[column][order[1:]] != 256)
         common = np.zeros(n + 1, dtype="int64")
         common[1:n] = np.where(same, least[:-1] + 1, 0)
         if column <= spread:
@@ -188,7 +187,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor_bytes: int =
     ``ranges`` (array of begin and end, in no order, may overlap).
     """
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [find_anchors(t.encode("utf-8"), length, anchor_bytes) for t in batch["body"].to_pylist()]
             row = np.repeat(np.arange(len(found)), [len(x["position"]) for x in found])
             yield pa.RecordBatch.from_pydict({
@@ -216,7 +215,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH, anchor_bytes: int =
                         (F.col("text_key") == F.col("wanted_key")) & F.col("doc_id").eqNullSafe(F.col("first_id")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for key, body, places in zip(*(batch[c].to_pylist() for c in ("text_key", "body", "wanted"))):
                 data = body.encode("utf-8")
                 yield pa.RecordBatch.from_pylist([
@@ -254,7 +253,7 @@ def remove_repeated_passages(docs: DataFrame, text_col: str = "text", id_col: st
                                     length, anchor_bytes, largest_group), "ranges")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             kept, counts = [], []
             for text, found in zip(batch[text_col].to_pylist(), batch["ranges"].to_pylist()):
                 data = (text or "").encode("utf-8")

@@ -12,6 +12,8 @@ BITS_PER_KEY = 12
 BLOCK_BITS = 512
 PROBES = 7
 MOST_FILTER_BYTES = 8 << 20
+# Parameters that advertisers and mailing services add to links.
+TRACKING = r"^(?i)(utm_[a-z]+|gclid|dclid|fbclid|msclkid|yclid|igshid|mc_cid|mc_eid)(=|$)"
 
 
 def url_host(url: Column) -> Column:
@@ -26,9 +28,16 @@ def url_path(url: Column) -> Column:
 
 
 def canonical_url(url: Column) -> Column:
-    """One spelling for an address: no scheme, ``www.`` or ``m.``, query, fragment, final ``/`` or ``.html``; null without host."""
+    """One spelling for an address; null without host.
+
+    The scheme, ``www.`` or ``m.``, a final ``/`` or ``.html`` and the fragment go.  Of the query, which may name the
+    article, only parameters that track readers go; the others are sorted.
+    """
     host = F.regexp_replace(url_host(url), r"^(www|m)\.", "")
-    return F.when(host != "", F.concat(F.lit("="), host, F.regexp_replace(url_path(url), r"(\.html?|/)$", "")))
+    query = F.regexp_extract(url, r"(?s)^.*?://[^?#]*\?([^#]*)", 1)
+    named = F.array_sort(F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike(TRACKING)))
+    query = F.when(F.size(named) > 0, F.concat(F.lit("?"), F.array_join(named, "&"))).otherwise("")
+    return F.when(host != "", F.concat(F.lit("="), host, F.regexp_replace(url_path(url), r"(\.html?|/)$", ""), query))
 
 
 def _bits(key: Column, blocks: int) -> tuple[Column, list[Column]]:
