@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from busweave.functions.times import seconds_between
+from busweave.functions.times import minutes_between, seconds_between
 
 ITIN_KEY = ["otp_user_trip_id", "otp_itinerary_id"]
 TRANSFER_COLUMNS = ["otp_user_trip_id", "otp_itinerary_id", "otp_leg_id", "first_boarding",
@@ -81,3 +81,40 @@ def transfer_report(transfers: DataFrame, minimum_s: int = 605,
         n.alias("n_transfers"), F.count_if(over).alias("n_over"),
         F.count_if(~over).alias("n_within"),
         F.round(F.try_divide(100.0 * F.count_if(over), n), 2).alias("pct_over"))
+
+
+def connections(planned: DataFrame, rides: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Planned changes between two buses, by what happened: one row per pair of neighbouring bus legs.
+
+    ``rides`` holds the observed ride of each planned leg, ``candidates`` all that could have been taken.  The rider
+    is ready for the second bus when the first has arrived and all walks in between are done.  A bus that
+    left before is missed, and the next one is the first candidate that leaves later.
+    Columns: ``from_route``, ``to_route``, ``missed``, ``extra_wait_mins`` (null unless missed with a next bus).
+    """
+    in_order = Window.partitionBy(*ITIN_KEY).orderBy("otp_leg_id")
+    bus = F.col("otp_mode") == "BUS"
+    # Every walk counts to the bus leg before it.
+    stages = planned.withColumn("stage", F.count_if(bus).over(in_order)).where("stage > 0").groupBy(*ITIN_KEY, "stage").agg(
+        F.max(F.when(bus, F.col("otp_leg_id"))).alias("leg"), F.max(F.when(bus, F.col("otp_route"))).alias("from_route"),
+        F.coalesce(F.sum(F.when(F.col("otp_mode") == "WALK", F.col("otp_duration_mins"))), F.lit(0.0)).alias("walk_mins"))
+    by_stage = Window.partitionBy(*ITIN_KEY).orderBy("stage")
+    pairs = stages.withColumns({"next_leg": F.lead("leg").over(by_stage), "to_route": F.lead("from_route").over(by_stage)})
+    first = rides.select(*ITIN_KEY, F.col("otp_leg_id").alias("leg"), F.col("bt_end_time").alias("arrived"))
+    second = rides.select(*ITIN_KEY, F.col("otp_leg_id").alias("next_leg"), F.col("bt_start_time").alias("left"))
+    walk = F.round(F.col("walk_mins") * 60_000_000).cast("long")
+    met = (pairs.join(first, [*ITIN_KEY, "leg"]).join(second, [*ITIN_KEY, "next_leg"])
+           .withColumn("ready", F.timestamp_add("MICROSECOND", walk, F.col("arrived")))
+           .withColumn("missed", F.col("left") < F.col("ready")))
+    options = candidates.select(*ITIN_KEY, F.col("otp_leg_id").alias("next_leg"), F.col("bt_start_time").alias("option"))
+    later = (met.where("missed").join(options, [*ITIN_KEY, "next_leg"]).where("option >= ready")
+             .groupBy(*ITIN_KEY, "next_leg").agg(F.min("option").alias("next_bus")))
+    return met.join(later, [*ITIN_KEY, "next_leg"], "left").select(
+        "from_route", "to_route", "missed", minutes_between("left", "next_bus").alias("extra_wait_mins"))
+
+
+def missed_connections(changes: DataFrame) -> DataFrame:
+    """Per pair of routes: changes, missed ones, those without a later bus, and the mean extra wait."""
+    return changes.groupBy("from_route", "to_route").agg(
+        F.count("*").alias("n_connections"), F.count_if("missed").alias("n_missed"),
+        F.count_if(F.col("missed") & F.col("extra_wait_mins").isNull()).alias("n_stranded"),
+        F.avg("extra_wait_mins").alias("mean_extra_wait_mins"))

@@ -7,6 +7,7 @@ exchanges).  Tables that several stages reuse are checkpointed when first asked
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,16 +28,18 @@ class TransitData:
 
     def __init__(self, spark: SparkSession, tables_dir: str, tolerance_minutes: float | None = 90,
                  cut_lineage: bool = True, observed: DataFrame | None = None,
-                 tables: dict[str, str] | None = None):
+                 tables: dict[str, str] | None = None, days: list[date | None] | None = None):
         """``observed`` replaces the stored passages, e.g. with
         ``operators.matching.stop_events_as_passages(match_gps_to_stops(...))``.
-        ``tables`` names other tables to read in place of the usual ones."""
+        ``tables`` names other tables to read in place of the usual ones.
+        ``days`` restricts planned legs and passages to these days."""
         self.spark = spark
         self.tables_dir = tables_dir
         self.tolerance_minutes = tolerance_minutes
         self.cut_lineage = cut_lineage
         self.observed = observed
         self.tables = tables or {}
+        self.days = days
 
     def cut(self, df: DataFrame) -> DataFrame:
         """Checkpoint a table that several later stages reuse.
@@ -53,6 +56,12 @@ class TransitData:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, self.tables.get(name, name))
 
+    def _on_days(self, df: DataFrame, column: str) -> DataFrame:
+        if self.days is None:
+            return df
+        wanted = F.col(column).isin([day for day in self.days if day is not None])
+        return df.where(wanted | F.col(column).isNull() if None in self.days else wanted)
+
     # ------------------------------------------------------------ inputs
     @cached_property
     def responses(self) -> DataFrame:
@@ -64,13 +73,13 @@ class TransitData:
 
     @cached_property
     def planned(self) -> DataFrame:
-        return self.cut(planner.localize_legs(self.raw_legs))
+        return self.cut(self._on_days(planner.localize_legs(self.raw_legs), "otp_date"))
 
     @cached_property
     def passages(self) -> DataFrame:
         if self.observed is not None:
             return self.cut(self.observed)
-        return self.cut(passages.clean_passages(self.table("passages")))
+        return self.cut(self._on_days(passages.clean_passages(self.table("passages")), "service_date"))
 
     @cached_property
     def boardings(self) -> DataFrame:

@@ -49,6 +49,12 @@ def daily_transfer_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.daily_transfer_share(d.plausible, d.planned)
 
 
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often planned changes between two routes failed because the first bus came too late."""
+    d = TransitData(spark, tables_dir)
+    return tr.missed_connections(tr.connections(d.planned, inf.nearest_leg_match(d.candidates), d.candidates))
+
+
 def transfer_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline: plausible transfers, how many exceed 70 minutes, and the share."""
     return tr.transfer_report(TransitData(spark, tables_dir).transfers)
