@@ -16,6 +16,7 @@ from busweave.llm.url_filter import BloomFilter
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
+PARITY_BITS = 2048
 # Chance of 0, 1, 2, ... darts in a unit area at one dart per unit on average.
 DARTS_PER_CELL = np.cumsum(np.exp(-1) / np.array([1, 1, 2, 6, 24, 120, 720, 5040, 40320], dtype="float64"))
 
@@ -139,6 +140,21 @@ def shingle_sets(texts: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFr
     return texts.select("node", "words").mapInArrow(collect, "node binary, shingles array<bigint>")
 
 
+def shingle_parities(sets: DataFrame) -> DataFrame:
+    """``node`` and ``parity``: for each of 2048 classes of shingles, whether the text has an odd number of them.
+
+    A class whose parity differs between two texts holds a shingle that only one of them has.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            odd = [np.bincount(elements & (PARITY_BITS - 1), minlength=PARITY_BITS) & 1
+                   for elements in _as_lists(batch["shingles"])]
+            bits = [np.packbits(o.astype(bool)).view("int64") for o in odd]
+            yield pa.RecordBatch.from_pydict({"node": batch["node"], "parity": pa.array(bits, pa.list_(pa.int64()))})
+
+    return sets.select("node", "shingles").mapInArrow(count, "node binary, parity array<bigint>")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets have at least the given Jaccard similarity."""
     shared = F.size(F.array_intersect("of_a", "of_b"))
@@ -176,17 +192,24 @@ def similar_classes(buckets: DataFrame, sets: DataFrame, similarity: float = SIM
     Shingles that no other open text has tell which texts cannot have a partner any more;
     they leave.  Hubs are the members with the fewest such shingles: in a family of edited
     copies these are closest to the original, and so to all the others.
+
+    From the second round on, the parities of both texts tell how many shingles they
+    differ in at least.  Only pairs that could still reach ``similarity`` are compared.
     """
     links = labels = None
     hubs_per_bucket = 1
-    buckets = buckets.select("bucket", "node", "component", F.lit(1).alias("size"), F.lit(1).alias("common"))
+    buckets = buckets.select("bucket", "node", "component", F.lit(1).alias("size"), F.lit(1).alias("common"),
+                             F.lit(None).cast("array<bigint>").alias("parity"))
     while True:
         slot = F.pmod(F.xxhash64("node", F.lit(hubs_per_bucket)), F.lit(hubs_per_bucket))
         own = (F.col("size") - F.col("common")) / F.col("size")
         hubs = buckets.groupBy("bucket", slot).agg(
-            F.min(F.struct(own, "node", "component", "size", "common")).alias("hub")).select(
-            "bucket", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("node", "component", "size", "common")))
-        most = F.least("common", "hub_common")
+            F.min(F.struct(own, "node", "component", "size", "common", "parity")).alias("hub")).select(
+            "bucket", *(F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("node", "component", "size", "common", "parity")))
+        different = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("hub_parity")[i]))
+                        for i in range(PARITY_BITS // 64))
+        alike = (F.col("size") + F.col("hub_size") - F.coalesce(different, F.lit(0))) / 2
+        most = F.least("common", "hub_common", alike)
         possible = most >= similarity * (F.col("size") + F.col("hub_size") - most)
         pairs = buckets.join(hubs, "bucket").where("component != hub_component").where(possible).select(
             F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b")).distinct()
@@ -196,8 +219,9 @@ def similar_classes(buckets: DataFrame, sets: DataFrame, similarity: float = SIM
         rest = rest.select("bucket", "node").join(labels, "node", "left").select(
             "bucket", "node", F.coalesce("component", "node").alias("component"))
         rest = staged(_of_several_classes(rest), "open_buckets")
-        bounds = shared_shingles(sets.join(rest.select("node").distinct(), "node", "left_semi"))
-        rest = rest.join(bounds.where(F.col("common") >= similarity * F.col("size")), "node")
+        left = sets.join(rest.select("node").distinct(), "node", "left_semi")
+        bounds = shared_shingles(left).where(F.col("common") >= similarity * F.col("size"))
+        rest = rest.join(bounds.join(shingle_parities(left), "node"), "node")
         buckets = staged(_of_several_classes(rest), "open_buckets")
         if buckets.isEmpty():
             return labels
