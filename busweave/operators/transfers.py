@@ -118,3 +118,43 @@ def missed_connections(changes: DataFrame) -> DataFrame:
         F.count("*").alias("n_connections"), F.count_if("missed").alias("n_missed"),
         F.count_if(F.col("missed") & F.col("extra_wait_mins").isNull()).alias("n_stranded"),
         F.avg("extra_wait_mins").alias("mean_extra_wait_mins"))
+
+
+def explain_transfers(transfers: DataFrame, legs: DataFrame, passages: DataFrame,
+                      limit_minutes: float = 70) -> DataFrame:
+    """What each transfer's time went into, and how its second bus and that bus's route were running.
+
+    The gap between the two boardings splits into the first ride, the walks and the remaining wait.
+    ``n_buses`` counts the buses that passed a stop on the second route within the clock hour of the first
+    boarding.  ``pause_mins`` is how long the second bus had been silent before the first passage of its trip.
+    """
+    in_order = Window.partitionBy(*ITIN_KEY).orderBy("otp_leg_id")
+    taken = F.timestamp_diff("MICROSECOND", F.col("bt_start_time"), F.col("bt_end_time"))
+    walked = F.coalesce(F.sum(F.when(F.col("otp_mode") == "WALK", taken)).over(in_order), F.lit(0))
+    bus = legs.withColumns({"ride": taken, "walked": walked}).where("otp_mode = 'BUS'")
+    following = F.struct("otp_date", "otp_route", "bt_bus_code", "bt_trip_num", "walked")
+    pairs = bus.withColumn("next", F.lead(following).over(in_order)).select(
+        *ITIN_KEY, "otp_leg_id", "ride", (F.col("next.walked") - F.col("walked")).alias("walk"),
+        F.col("next.otp_date").alias("service_date"), F.col("next.otp_route").alias("route"),
+        F.col("next.bt_bus_code").alias("busCode"), F.col("next.bt_trip_num").alias("tripNum"))
+
+    def clock_hour(time: str) -> Column:
+        return F.date_trunc("HOUR", time).alias("hour")
+
+    running = passages.groupBy("service_date", "route", clock_hour("gps_datetime")).agg(
+        F.countDistinct("busCode").alias("n_buses"))
+    moment = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("gps_datetime"))
+    earlier = Window.partitionBy("service_date", "busCode").orderBy("moment").rangeBetween(Window.unboundedPreceding, -1)
+    trips = (passages.where("busCode IS NOT NULL").select("service_date", "busCode", "tripNum", moment.alias("moment"))
+             .withColumn("before", F.max("moment").over(earlier)).groupBy("service_date", "busCode", "tripNum")
+             .agg(F.min(F.struct("moment", "before")).alias("first")))
+    found = (transfers.join(pairs, [*ITIN_KEY, "otp_leg_id"]).withColumn("hour", clock_hour("first_boarding"))
+             .join(running, ["service_date", "route", "hour"], "left")
+             .join(trips, ["service_date", "busCode", "tripNum"], "left"))
+    minute = F.lit(60_000_000.0)
+    return found.select(
+        *ITIN_KEY, "otp_leg_id", (F.col("gap_seconds") > limit_minutes * 60).alias("late"),
+        (F.col("ride") / minute).alias("ride_mins"), (F.col("walk") / minute).alias("walk_mins"),
+        ((F.col("gap_seconds") * 1_000_000 - F.col("ride") - F.col("walk")) / minute).alias("wait_mins"),
+        F.coalesce("n_buses", F.lit(0)).cast("long").alias("n_buses"),
+        ((F.col("first.moment") - F.col("first.before")) / minute).alias("pause_mins"))

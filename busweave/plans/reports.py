@@ -55,6 +55,12 @@ def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tr.missed_connections(tr.connections(d.planned, inf.nearest_leg_match(d.candidates), d.candidates))
 
 
+def explain_late_transfers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ride, walk and wait of each plausible transfer, and how the second bus and its route were running."""
+    d = TransitData(spark, tables_dir)
+    return tr.explain_transfers(d.plausible, d.feasible, d.passages)
+
+
 def transfer_time_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The headline: plausible transfers, how many exceed 70 minutes, and the share."""
     return tr.transfer_report(TransitData(spark, tables_dir).transfers)
