@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from busweave.functions.times import add_seconds
 from busweave.operators import matching as mt
+from busweave.operators import standstill
+from busweave.plans.context import TransitData
+from busweave.plans.feeds import normalize_gps_feeds
 from busweave.plans.matching import MatchingRun
 from busweave.sources import passages
 from busweave.sources.tables import read_table
@@ -90,3 +93,10 @@ def timetable_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How late or early each timetabled stop call was served, and which calls no bus served."""
     timed = passages.clean_passages(read_table(spark, tables_dir, "busy_passages"))
     return delays(timed, read_table(spark, tables_dir, "shape_stops"))
+
+
+def standstill_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places where buses of several days stood still, and how far each is from the nearest stop."""
+    pings = normalize_gps_feeds(spark, tables_dir).drop("gps_id").distinct()
+    d = TransitData(spark, tables_dir)
+    return standstill.standstill_hotspots(pings, d.stops, d.cut)
