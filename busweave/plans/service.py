@@ -80,7 +80,7 @@ def delays(timed: DataFrame, shape_stops: DataFrame, within_minutes: int = 90) -
 def stop_dwell_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each bus stayed at each stop of its trips."""
     run = MatchingRun(spark, tables_dir)
-    return dwell_times(mt.classify_pings(run.assigned, run.vertex_arrays, run.profiles), run.stop_map)
+    return dwell_times(run.classified, run.stop_map)
 
 
 def segment_speed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
